@@ -252,3 +252,6 @@ SELECT stage_no, stage, orders_cnt,
        CASE WHEN lag(orders_cnt) OVER (ORDER BY stage_no) = 0 THEN NULL
             ELSE orders_cnt * 1.0 / lag(orders_cnt) OVER (ORDER BY stage_no) END AS conversion
 FROM f""")
+
+
+STREAM_STATE_TO_GOLD_SQL = with_cdc_layers("SELECT status, count(*) AS orders_cnt FROM envelope_state GROUP BY status")
