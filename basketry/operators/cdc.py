@@ -19,7 +19,12 @@ from basketry.functions.money import money_sum
 from basketry.functions.times import parse_iso_utc
 from basketry.operators.keys import latest_per_key
 
-NEWEST_FIRST = [F.col("event_ts").desc(), F.col("ingest_ts").desc(), F.col("event_id").desc()]
+
+
+def newest_first() -> list:
+    """Ordering that puts a key's newest event first."""
+    return [F.col("event_ts").desc(), F.col("ingest_ts").desc(), F.col("event_id").desc()]
+
 
 FLAT_EVENT_COLUMNS = ["event_id", "order_id", "user_id", "op", "status", "amount", "city",
                       "event_ts", "ingest_ts", "batch_no"]
@@ -42,7 +47,7 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
 def newest_per_key(events: DataFrame, key: str) -> DataFrame:
     """Each key's newest event by (event time, ingest time, event id)."""
-    return latest_per_key(events, [key], NEWEST_FIRST)
+    return latest_per_key(events, [key], newest_first())
 
 
 def current_orders(changes: DataFrame) -> DataFrame:

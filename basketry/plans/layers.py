@@ -117,6 +117,17 @@ order_size_projection AS (
 """
 
 
+def exact_ratio_sql(money_expr: str, count_expr: str) -> str:
+    """DuckDB: ``money_expr / count_expr`` rounded half up to cents with integer arithmetic.
+
+    DuckDB divides decimals in floating point, so the quotient is formed
+    from whole micro-units to round exactly as Spark's decimal division does.
+    """
+    m = f"CAST(CAST({money_expr} AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+    n = f"CAST({count_expr} AS HUGEINT)"
+    return (f"CAST(sign({m}) * ((abs({m}) * 100 + 500000 * {n}) // (1000000 * {n})) / 100.0 AS DOUBLE)")
+
+
 def with_layers(select_sql: str) -> str:
     """A complete DuckDB query: the layer definitions followed by ``select_sql``."""
     return SHOP_LAYERS_SQL + select_sql

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import marts
-from basketry.plans.layers import ShopLayers, with_layers
+from basketry.plans.layers import ShopLayers, exact_ratio_sql, with_layers
 
 MONEY = "CAST(round(sum(CAST({c} AS DECIMAL(18,6))), 2) AS DOUBLE)"
 GROSS = MONEY.format(c="gross_revenue")
@@ -103,7 +103,7 @@ def mart_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 MART_CHANNEL_REVENUE_SQL = with_layers(f"""
 SELECT marketing_channel, count(DISTINCT user_id) AS buyers_cnt, {GROSS} AS revenue,
-       CAST(round(sum(CAST(gross_revenue AS DECIMAL(18,6))) / count(DISTINCT user_id), 2) AS DOUBLE)
+       {exact_ratio_sql("sum(CAST(gross_revenue AS DECIMAL(18,6)))", "count(DISTINCT user_id)")}
          AS revenue_per_buyer
 FROM sales GROUP BY marketing_channel""")
 
@@ -123,9 +123,9 @@ def mart_country_avg_check(spark: SparkSession, root: str) -> DataFrame:
     return marts.country_avg_check(ShopLayers(spark, root).sales)
 
 
-MART_COUNTRY_AVG_CHECK_SQL = with_layers("""
+MART_COUNTRY_AVG_CHECK_SQL = with_layers(f"""
 SELECT country, count(DISTINCT order_id) AS orders_cnt,
-       CAST(round(sum(CAST(gross_revenue AS DECIMAL(18,6))) / count(DISTINCT order_id), 2) AS DOUBLE)
+       {exact_ratio_sql("sum(CAST(gross_revenue AS DECIMAL(18,6)))", "count(DISTINCT order_id)")}
          AS avg_check
 FROM sales GROUP BY country""")
 
@@ -172,10 +172,10 @@ def mart_daily_avg_check(spark: SparkSession, root: str) -> DataFrame:
     return marts.daily_avg_check(ShopLayers(spark, root).sales)
 
 
-MART_DAILY_AVG_CHECK_SQL = with_layers("""
+MART_DAILY_AVG_CHECK_SQL = with_layers(f"""
 , per AS (SELECT order_date, count(DISTINCT order_id) AS orders_cnt,
-                 CAST(round(sum(CAST(gross_revenue AS DECIMAL(18,6)))
-                            / CAST(count(DISTINCT order_id) AS DECIMAL(20,0)), 2) AS DECIMAL(18,2)) AS a
+                 CAST({exact_ratio_sql("sum(CAST(gross_revenue AS DECIMAL(18,6)))", "count(DISTINCT order_id)")}
+                      AS DECIMAL(18,2)) AS a
           FROM sales GROUP BY order_date)
 SELECT order_date, orders_cnt, CAST(a AS DOUBLE) AS avg_check,
        CAST(a - lag(a) OVER (ORDER BY order_date) AS DOUBLE) AS change
@@ -294,10 +294,10 @@ SELECT order_date, category, CAST(round(r, 2) AS DOUBLE) AS revenue,
 FROM per""")
 
 
-DAILY_SALES_SQL = with_layers("""
+DAILY_SALES_SQL = with_layers(f"""
 SELECT order_date, count(DISTINCT order_id) AS orders_cnt, count(*) AS items_cnt,
        CAST(round(sum(CAST(net_revenue AS DECIMAL(18,6))), 2) AS DOUBLE) AS revenue,
-       CAST(round(sum(CAST(net_revenue AS DECIMAL(18,6))) / count(*), 2) AS DOUBLE) AS avg_item_revenue
+       {exact_ratio_sql("sum(CAST(net_revenue AS DECIMAL(18,6)))", "count(*)")} AS avg_item_revenue
 FROM sales GROUP BY order_date""")
 
 CATEGORY_SALES_SQL = with_layers("""
