@@ -45,7 +45,10 @@ def correlation_matrix(features: DataFrame, method: str = "pearson") -> DataFram
     vec = features.select(array_to_vector("features").alias("v"))
     matrix = Correlation.corr(vec, "v", method).first()[0].toArray()
     n = matrix.shape[0]
-    rows = [(i, j, float(matrix[i, j])) for i in range(n) for j in range(n)]
+    spread = features.agg(*[F.stddev_pop(F.col("features")[i]) for i in range(n)]).first()
+    constant = [spread[i] is None or spread[i] == 0 for i in range(n)]
+    rows = [(i, j, float("nan") if constant[i] or constant[j] else float(matrix[i, j]))
+            for i in range(n) for j in range(n)]
     return features.sparkSession.createDataFrame(rows, "i INT, j INT, r DOUBLE")
 
 
