@@ -18,7 +18,8 @@ RAW_TABLES = ["shoppers", "products", "shop_orders", "order_lines", "order_chang
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("basketry-tests", master="local[4]", shuffle_partitions=4)
+    session = build_session("basketry-tests", master="local[4]", shuffle_partitions=4,
+                            extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-tests-"))
