@@ -76,30 +76,57 @@ def product_dimension(products: DataFrame) -> DataFrame:
     return dim
 
 
-def fact_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
-               shoppers: DataFrame) -> DataFrame:
-    """Line-grain sales fact of silver lines, their silver order, product and user.
+ORDER_ATTRIBUTES = ["order_id", "user_id", "order_ts", "order_date", "status", "payment_method",
+                    "channel", "city"]
+FACT_COLUMNS = ["line_id", "order_id", "user_id", "product_id", "order_ts", "order_date", "status",
+                "payment_method", "channel", "city", "country", "segment", "marketing_channel",
+                "category", "brand", "quantity", "price", "discount_pct"]
+
+
+def _with_dimensions(lines_with_orders: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Attach product and user attributes and the revenue columns.
 
-    All statuses are kept; marts choose. The product and user dimensions are
-    collapsed to one row per key first, so joins never multiply lines. Spark
-    broadcasts a dimension only while its estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold``; larger ones are shuffle-joined,
-    and adaptive execution splits a hot product or user.
+    The product and user dimensions are collapsed to one row per key first,
+    so joins never multiply lines. Spark broadcasts a dimension only while
+    its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``;
+    larger ones are shuffle-joined, and adaptive execution splits a hot
+    product or user across tasks.
     """
-    order_cols = orders.select("order_id", "user_id", "order_ts", "order_date", "status",
-                               "payment_method", "channel", "city")
     users = user_dimension(shoppers).select("user_id", "country", "segment", "marketing_channel")
     prods = product_dimension(products).select("product_id", "category", "brand", "price")
     gross = F.col("quantity") * F.col("price")
-    return (lines.join(order_cols, "order_id")
-                 .join(prods, "product_id")
-                 .join(users, "user_id")
-                 .select("line_id", "order_id", "user_id", "product_id", "order_ts", "order_date",
-                         "status", "payment_method", "channel", "city", "country", "segment",
-                         "marketing_channel", "category", "brand", "quantity", "price",
-                         "discount_pct",
-                         gross.alias("gross_revenue"),
-                         (gross * (F.lit(1.0) - F.col("discount_pct"))).alias("net_revenue")))
+    return (lines_with_orders.join(prods, "product_id")
+                             .join(users, "user_id")
+                             .select(*FACT_COLUMNS,
+                                     gross.alias("gross_revenue"),
+                                     (gross * (F.lit(1.0) - F.col("discount_pct"))).alias("net_revenue")))
+
+
+def fact_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
+               shoppers: DataFrame) -> DataFrame:
+    """Line-grain sales fact of (already clean) silver lines, their order, product and user.
+
+    All statuses are kept; marts choose.
+    """
+    return _with_dimensions(lines.join(orders.select(*ORDER_ATTRIBUTES), "order_id"), products, shoppers)
+
+
+def fact_from_raw_lines(raw_lines: DataFrame, orders: DataFrame, products: DataFrame,
+                        shoppers: DataFrame) -> DataFrame:
+    """The same fact built straight from raw lines, touching silver orders once.
+
+    The inner join with silver orders (one row per order) is the
+    order-known rule and brings the order's attributes along; the
+    ``line_id`` deduplication then runs over rows that passed every rule,
+    exactly as for silver lines. The join can reuse the partitioning by
+    ``order_id`` that the silver order window already produced.
+    """
+    valid = (raw_lines
+             .where(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
+             .join(products.select("product_id"), "product_id", "left_semi")
+             .join(orders.select(*ORDER_ATTRIBUTES), "order_id"))
+    kept = latest_per_key(valid, ["line_id"], ["product_id", "quantity", "discount_pct", "order_id"])
+    return _with_dimensions(kept, products, shoppers)
 
 
 def sales_rows(fact: DataFrame, excluded: Sequence[str] = NON_SALE_STATUSES) -> DataFrame:

@@ -44,8 +44,8 @@ class ShopLayers:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return cleaning.fact_lines(self.silver_lines, self.silver_orders,
-                                   self.raw("products"), self.raw("shoppers"))
+        return cleaning.fact_from_raw_lines(self.raw("order_lines"), self.silver_orders,
+                                            self.raw("products"), self.raw("shoppers"))
 
     @cached_property
     def sales(self) -> DataFrame:
