@@ -58,10 +58,19 @@ def city_channel_pivot(proj: DataFrame, channels: Sequence[str] = SALES_CHANNELS
 
 
 def city_day_revenue(proj: DataFrame) -> DataFrame:
-    """Every order with its city's net revenue on the same day."""
-    w = Window.partitionBy("city", "order_date")
-    return proj.select("order_id", "city", "order_date", "net_amount",
-                       money(F.sum(exact("net_amount")).over(w)).alias("daily_city_revenue"))
+    """Every order with its city's net revenue on the same day (null city is its own group).
+
+    The per-(city, day) totals are a partial aggregation joined back, so a
+    busy city-day is summed on every task instead of buffered in one
+    window partition; the totals table is small and broadcast when Spark's
+    size estimate allows.
+    """
+    totals = (proj.groupBy("city", "order_date").agg(exact_sum("net_amount").alias("_rev"))
+                  .select(F.col("city").alias("_city"), F.col("order_date").alias("_date"), "_rev"))
+    cond = F.col("city").eqNullSafe(F.col("_city")) & (F.col("order_date") == F.col("_date"))
+    return (proj.join(totals, cond)
+                .select("order_id", "city", "order_date", "net_amount",
+                        money("_rev").alias("daily_city_revenue")))
 
 
 def top_per_group(df: DataFrame, group: str, order: Column, n: int, rank_name: str) -> DataFrame:

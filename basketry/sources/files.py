@@ -64,6 +64,15 @@ def with_source_columns(df: DataFrame) -> DataFrame:
                      F.current_date().alias("load_date"))
 
 
+def bronze_schema(schema: T.StructType) -> T.StructType:
+    """A raw schema plus the bronze lineage columns."""
+    return T.StructType(schema.fields + [
+        T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("load_date", T.DateType()),
+    ])
+
+
 def bronze_ingest(spark: SparkSession, source: str, schema: T.StructType, target: str,
                   fmt: str = "parquet") -> DataFrame:
     """Append the source's not-yet-ingested files to a bronze Parquet table.
@@ -72,16 +81,15 @@ def bronze_ingest(spark: SparkSession, source: str, schema: T.StructType, target
     ``load_date``. A file already in bronze is skipped, so a rerun adds
     nothing and leaves bronze unchanged.
     """
+    full = bronze_schema(schema)
+    # An empty append creates the table on the first run and adds no rows later.
+    spark.createDataFrame([], full).write.mode("append").parquet(target)
+    seen = spark.read.schema(full).parquet(target).select("source_file").distinct()
     incoming = with_source_columns(spark.read.format(fmt).schema(schema).load(source))
-    try:
-        seen = spark.read.parquet(target).select("source_file").distinct()
-        incoming = incoming.join(seen, "source_file", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    incoming.select(*schema.fieldNames(), "ingested_at", "source_file", "load_date") \
-            .write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    (incoming.join(seen, "source_file", "left_anti")
+             .select(*full.fieldNames())
+             .write.mode("append").parquet(target))
+    return spark.read.schema(full).parquet(target)
 
 
 def compact(spark: SparkSession, source: str, target: str, max_files: int) -> DataFrame:

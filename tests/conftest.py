@@ -49,6 +49,7 @@ def _cell(v):
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return "null"
     if isinstance(v, float):
+        v = round(v, 6)
         return "int:" + str(int(v)) if v.is_integer() else f"{v:.6f}"
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
