@@ -199,9 +199,13 @@ def top_users(sales: DataFrame, n: int) -> DataFrame:
 
 
 def unsold_products(products: DataFrame, sales: DataFrame) -> DataFrame:
-    """Active products (any row active) with no sales row."""
+    """Active products (any row active) with no sales row.
+
+    Sold products are reduced to distinct ids before the anti join, so a
+    product on a large share of lines costs one row per task.
+    """
     return (products.where(F.col("is_active"))
-                    .join(sales.select("product_id"), "product_id", "left_anti")
+                    .join(sales.select("product_id").distinct(), "product_id", "left_anti")
                     .select("product_id", "category", "brand"))
 
 
