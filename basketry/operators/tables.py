@@ -56,6 +56,8 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
 def publish_snapshot(df: DataFrame, table: str, operation: str, comment: str = "") -> int:
     """Write ``df`` as the next full version, then record it in the history."""
     spark = df.sparkSession
+    # An empty append creates the history on the first commit and adds nothing later.
+    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("append").parquet(history_path(table))
     versions = _versions(spark, table)
     version = max(versions) + 1 if versions else 0
     path = version_path(table, version)

@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.money import money_sum
@@ -268,8 +268,8 @@ ENRICHED_ORDERS_SCHEMA = "order_id BIGINT, user_id BIGINT, amount DOUBLE, status
 def order_enrich_load(spark: SparkSession, root: str) -> DataFrame:
     """Orders with an amount, enriched with the user's name and loaded as headered CSV.
 
-    Rows whose user has no name are kept; their number is counted while the
-    CSV is written (no extra pass) and logged as a warning.
+    Rows whose user has no name are kept; their number is counted on the
+    written file (a one-column scan) and logged as a warning.
     """
     layers = ShopLayers(spark, root)
     names = layers.users.select("user_id", "name")
@@ -277,14 +277,13 @@ def order_enrich_load(spark: SparkSession, root: str) -> DataFrame:
                       .join(names, "user_id", "left")
                       .select("order_id", "user_id", "amount", "status",
                               F.col("order_ts").alias("created_at"), "name"))
-    seen = Observation("enrich_load")
-    observed = enriched.observe(seen, F.count_if(F.col("name").isNull()).alias("rows_without_name"))
     path = f"{run_dir(spark, 'enrich_load')}/out/orders_enriched"
-    files.write_csv(observed, path)
-    missing = seen.get["rows_without_name"]
+    files.write_csv(enriched, path)
+    loaded = files.read_csv(spark, path, schema=ENRICHED_ORDERS_SCHEMA)
+    missing = loaded.where(F.col("name").isNull()).count()
     if missing:
         log.warning("%d loaded orders have no user name", missing)
-    return files.read_csv(spark, path, schema=ENRICHED_ORDERS_SCHEMA)
+    return loaded
 
 
 ORDER_ENRICH_LOAD_SQL = with_layers("""
