@@ -113,3 +113,26 @@ def test_overlay_marks_deleted_orders(spark):
            for r in cdc.overlay_orders(silver, env, cdc.envelope_state(env)).collect()}
     assert out == {201: (None, True), 202: ("created", False), 203: ("shipped", False), 204: ("paid", False)}
     assert F is not None
+
+
+def test_streaming_fold_matches_batch_state_for_any_batching(spark):
+    from basketry.streaming import changes as S
+
+    # Made-up log: order 301 has two events at the same event time; the losing one is
+    # redelivered later with a later ingest time, which must not make it win.
+    rows = ENVELOPES + [
+        ("t1", 301, "create", 5, 6, None, _image(301, "created"), 0),
+        ("t2", 301, "update", 5, 7, _image(301, "created"), _image(301, "paid"), 0),
+        ("t1", 301, "create", 5, 9, None, _image(301, "created"), 1),
+    ]
+    want = sorted(tuple(r) for r in cdc.envelope_state(envelopes(spark, rows)).collect())
+    arrivals = [[[0, 1, 2]], [[0], [1], [2]], [[0, 2], [1]], [[2], [1], [0]], [[1], [0, 2]]]
+    for arrival in arrivals:
+        state = spark.createDataFrame([], S.STATE_SCHEMA)
+        for group in arrival:
+            batch = envelopes(spark, [r for r in rows if r[7] in group])
+            # The small test state is rebuilt from its rows to keep each plan short.
+            state = spark.createDataFrame(S.fold_events(state, cdc.envelope_events(batch)).collect(),
+                                          S.STATE_SCHEMA)
+        got = sorted(tuple(r) for r in S.live_state(state).collect())
+        assert got == want, arrival
