@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.langid import fit_languages, identify_language
+from basketry.llm.likelihood import fit_signs, score_likelihood
 from basketry.llm.mixing import mix_sources
+from basketry.llm.pieces import decode_pieces, encode_pieces, read_vocabulary
 from basketry.llm.quality import quality_rules
 from basketry.llm.secrets import find_secrets
 from basketry.llm.toxicity import fit_toxicity, score_toxicity
+from basketry.llm.urls import filter_urls
+
+#: Host, path and verdict: English pages of one domain are blocked but for its main host, and two languages under .net.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,3 +79,24 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = fit_toxicity(docs, labels.filter(~held_out))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, winning rule and verdict of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = filter_urls(table(spark, root, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely the characters of every document are to a network trained on all documents."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return score_likelihood(docs, fit_signs(docs)).drop("text")
+
+
+def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to the same text."""
+    vocabulary = read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.col("text")).alias("same_text"))
