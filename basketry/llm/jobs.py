@@ -15,6 +15,7 @@ from basketry.llm.quality import quality_rules
 from basketry.llm.secrets import find_secrets
 from basketry.llm.toxicity import fit_toxicity, score_toxicity
 from basketry.llm.urls import filter_urls
+from basketry.llm.vectors import near_duplicate_vectors
 
 #: Host, path and verdict: English pages of one domain are blocked but for its main host, and two languages under .net.
 URL_RULES = [
@@ -100,3 +101,9 @@ def document_pieces(spark: SparkSession, root: str, model: str | None = None) ->
     docs = table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.col("text")).alias("same_text"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    linked = near_duplicate_vectors(table(spark, root, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -56,7 +56,7 @@ def _packed(ids: Iterable[int]) -> bytes:
 class Coder:
     """Encodes and decodes with one vocabulary; keeps the ids of up to ``memory`` words."""
 
-    def __init__(self, vocabulary: Vocabulary, memory: int = 300_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, memory: int = 600_000) -> None:
         self.vocabulary, self.memory = vocabulary, memory
         self.known: dict[str, bytes] = {}  # the ids as 32-bit numbers
         self.ids = {t: i for i, (t, plain) in enumerate(zip(vocabulary.texts, vocabulary.plain)) if plain}
@@ -79,10 +79,15 @@ class Coder:
                 self.ids[t[:k]] * size + self.ids[t[k:]]: i
                 for t, i in self.ids.items() for k in range(1, len(t)) if t[:k] in self.ids and t[k:] in self.ids
             }
-            self.pairs = np.array(sorted(pairs), dtype=np.int64)
-            self.joined = np.array([pairs[k] for k in self.pairs.tolist()], dtype=np.int64)
-            self.ranks = ranks[self.joined] if len(pairs) else self.joined
-            self.at_rank = np.argsort(ranks)
+            self.kind = np.int32 if size < 46_000 else np.int64  # what the key of a pair fits into
+            self.pairs = np.array(sorted(pairs), dtype=self.kind)
+            self.joined = np.array([pairs[k] for k in self.pairs.tolist()], dtype=self.kind)
+            self.signs = -1 - np.arange(1 << 21, dtype=self.kind)  # ids of single signs; below 0 if unknown
+            for text, i in self.ids.items():
+                if len(text) == 1:
+                    self.signs[ord(text)] = i
+            self.ranks = ranks[self.joined].astype(self.kind) if len(pairs) else self.joined
+            self.at_rank = np.argsort(ranks).astype(self.kind)
 
     @staticmethod
     def _hash(points: np.ndarray) -> np.ndarray:
@@ -125,15 +130,15 @@ class Coder:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How early two neighbours are joined; a large number if they form no piece."""
-        keys = np.where((left < 0) | (right < 0), -1, left * len(self.vocabulary.texts) + right)
+        keys = np.where((left < 0) | (right < 0), self.kind(-1), np.maximum(left, 0) * self.kind(len(self.vocabulary.texts)) + right)
         place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        return np.where(self.pairs[place] == keys, self.ranks[place], len(self.vocabulary.texts))
+        return np.where(self.pairs[place] == keys, self.ranks[place], self.kind(len(self.vocabulary.texts)))
 
     def _best_joins(self, words: list[str]) -> list[bytes]:
         """Join the best pair of every word, all words of equal length together, until none is left."""
         none = len(self.vocabulary.texts)
-        signs = np.array([[self.ids.get(c, -1 - ord(c)) for c in word] for word in words], dtype=np.int64)
-        rank = self._rank(signs[:, :-1], signs[:, 1:]) if len(self.pairs) and signs.shape[1] > 1 else np.zeros((len(words), 0), np.int64)
+        signs = self.signs[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)].reshape(len(words), -1)
+        rank = self._rank(signs[:, :-1], signs[:, 1:]) if len(self.pairs) and signs.shape[1] > 1 else np.zeros((len(words), 0), self.kind)
         rows, cuts = np.arange(len(words)), [b""] * len(words)
         while len(rows):
             best = rank.argmin(axis=1) if rank.shape[1] else np.zeros(len(rows), np.int64)
