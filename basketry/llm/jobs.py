@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry.llm.langid import fit_languages, identify_language
 from basketry.llm.likelihood import fit_signs, score_likelihood
 from basketry.llm.mixing import mix_sources
+from basketry.llm.neartext import near_duplicate_texts
 from basketry.llm.pieces import decode_pieces, encode_pieces, read_vocabulary
 from basketry.llm.quality import quality_rules
 from basketry.llm.secrets import find_secrets
@@ -95,15 +96,26 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return score_likelihood(docs, fit_signs(docs)).drop("text")
 
 
-def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
-    """SentencePiece ids of every document, and whether they decode to the same text."""
+def with_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """Add piece_ids, n_pieces and whether they decode to the same text; ``model`` defaults to a file in TOKENIZER_DIR."""
     vocabulary = read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    docs = table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.col("text")).alias("same_text"))
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.withColumns({"n_pieces": F.size("piece_ids"), "same_text": same}).drop("decoded")
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to the same text."""
+    return with_pieces(table(spark, root, "documents").select("doc_id", "text")).drop("text")
 
 
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     linked = near_duplicate_vectors(table(spark, root, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document, at a similarity of 0.85; the first of each group is kept."""
+    grouped = near_duplicate_texts(table(spark, root, "documents"), percent=85)
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
