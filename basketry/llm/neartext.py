@@ -133,6 +133,24 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent:
     return likely.filter(common * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
+def _with_partners(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop texts from buckets that cannot hold a partner for them.
+
+    ``rows`` has the buckets' band, rep and n. Shingles that no other of the
+    ``sets`` has are in no intersection; ``shared`` counts the rest. Adds it and
+    the bucket's ``leader``, the text with the greatest shared part.
+    """
+    alone = sets.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("_texts"), F.min("rep").alias("rep"))
+    alone = alone.filter("_texts = 1").groupBy("rep").agg(F.count("*").alias("own"))
+    rows = rows.join(alone, "rep", "left").select("band", "rep", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+    rows = stored(rows.filter(f"{percent} * n <= 100 * shared"))
+    order = F.struct((-F.col("shared") / F.col("n")).alias("order"), "rep")
+    buckets = rows.groupBy("band").agg(F.min("n").alias("least"), F.min(order)["rep"].alias("leader"), F.count("*").alias("_rows"))
+    best = "greatest(least, shared)"  # the size of the best partner that the bucket may hold
+    fits = rows.join(buckets.filter("_rows > 1").drop("_rows"), "band").filter(f"{100 + percent} * shared >= {percent} * (n + {best})")
+    return stored(fits.drop("least"))
+
+
 def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -152,13 +170,9 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     chosen = rows.select(F.col("rep").alias(key)).distinct()
     sets = stored(docs.select(key, text).join(chosen, key).mapInArrow(_set_batches(width), "rep bigint, shingles array<bigint>").dropDuplicates(["rep"]))
 
-    alone = sets.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("_texts"), F.min("rep").alias("rep"))
-    alone = alone.filter("_texts = 1").groupBy("rep").agg(F.count("*").alias("own"))
-    rows = rows.join(alone, "rep", "left").select("band", "rep", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
-    rows = stored(rows.filter(f"{percent} * n <= 100 * shared"))
-    leaders = rows.groupBy("band").agg(F.min("n").alias("least"), F.min(F.struct((-F.col("shared") / F.col("n")).alias("order"), "rep"))["rep"].alias("leader"), F.count("*").alias("_rows"))
-    best = "greatest(least, shared)"  # the size of the best partner that the bucket may hold
-    rows = stored(rows.join(leaders.filter("_rows > 1").drop("_rows"), "band").filter(f"{100 + percent} * shared >= {percent} * (n + {best})"))
+    rows = _with_partners(rows, sets, percent)
+    near = sets.join(rows.select("rep").distinct(), "rep", "left_semi")
+    rows = _with_partners(rows.select("band", "rep", "n"), near, percent)  # those dropped left others without a partner
     links = stored(_confirmed(rows.filter("rep != leader").select(F.col("leader").alias("a"), F.col("rep").alias("b")).distinct(), reps, sets, percent))
 
     groups = components(links).withColumnRenamed("node", "rep")
