@@ -103,7 +103,7 @@ def probable_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20, tru
     return chance
 
 
-def _fit_linear(x: np.ndarray, chance: np.ndarray, ridge: float = 1.0, rounds: int = 25) -> np.ndarray:
+def _fit_linear(x: np.ndarray, chance: np.ndarray, ridge: float = 0.1, rounds: int = 25) -> np.ndarray:
     """Logistic regression on probable labels by Newton steps."""
     x, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     penalty = ridge * np.eye(len(weights))
