@@ -8,7 +8,6 @@ gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,8 +68,5 @@ def work_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job, under the shared work root."""
-    path = f"{work_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Path of a new folder for one run of a job, under the shared work root; writers create it."""
+    return f"{work_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"

@@ -14,33 +14,32 @@ def _t(minute: int) -> str:
     return f"2026-05-05T{9 + minute // 60:02d}:{minute % 60:02d}:00Z"
 
 
-# Made-up change log: twelve events in four arrival batches; e010 is an old
-# update that arrives late, e011 deletes order 105.
+# Made-up change log, one case per order: 7 is deleted and opened again, 8 gets
+# an old payment after it was shipped, 9 an old edit after its deletion, and 11
+# is known from one update only.
 FLAT = [
-    (1, "e001", 101, "c", "created", 1200.0, "Moscow", 1, 2),
-    (1, "e002", 102, "c", "created", 850.0, "Kazan", 2, 3),
-    (1, "e003", 103, "c", "created", 420.0, "Moscow", 3, 4),
-    (2, "e004", 101, "u", "paid", 1200.0, "Moscow", 8, 9),
-    (2, "e005", 102, "u", "cancelled", 850.0, "Kazan", 9, 10),
-    (2, "e006", 104, "c", "created", 2200.0, "Sochi", 10, 11),
-    (3, "e007", 105, "c", "created", 640.0, "Perm", 12, 13),
-    (3, "e008", 103, "u", "paid", 420.0, "Moscow", 14, 15),
-    (3, "e009", 104, "u", "paid", 2200.0, "Sochi", 16, 17),
-    (4, "e010_late_old", 102, "u", "paid", 850.0, "Kazan", 6, 25),
-    (4, "e011", 105, "d", None, None, "Perm", 26, 27),
-    (4, "e012", 106, "c", "created", 310.0, "Moscow", 28, 29),
+    (0, "open-7", 7, "c", "created", 18.5, "Lyon", 3, 3),
+    (0, "drop-7", 7, "d", None, None, "Lyon", 21, 22),
+    (1, "again-7", 7, "c", "created", 44.0, "Porto", 33, 34),
+    (0, "open-8", 8, "c", "created", 90.25, "Porto", 5, 6),
+    (2, "ship-8", 8, "u", "shipped", 90.25, "Porto", 31, 32),
+    (2, "pay-8", 8, "u", "paid", 95.0, "Porto", 12, 48),
+    (1, "open-9", 9, "c", "created", 7.0, "Lyon", 35, 36),
+    (1, "drop-9", 9, "d", None, None, "Lyon", 36, 37),
+    (3, "edit-9", 9, "u", "paid", 7.5, "Lyon", 35, 55),
+    (1, "only-11", 11, "u", "delivered", 12.0, "Lyon", 14, 15),
 ]
 
 
 def flat_events(spark, rows=FLAT):
-    data = [(e, o, o - 100, op, st, amt, city, _t(ev).replace("Z", "+00:00") if i % 2 else _t(ev),
+    data = [(e, o, 500 + o, op, st, amt, city, _t(ev).replace("Z", "+00:00") if i % 2 else _t(ev),
              _t(ing), b) for i, (b, e, o, op, st, amt, city, ev, ing) in enumerate(rows)]
     return spark.createDataFrame(data, ORDER_CHANGES)
 
 
 def test_current_state_ignores_late_event_and_applies_delete(spark):
     state = {r["order_id"]: r["status"] for r in cdc.current_orders(flat_events(spark)).collect()}
-    assert state == {101: "paid", 102: "cancelled", 103: "paid", 104: "paid", 106: "created"}
+    assert state == {7: "created", 8: "shipped", 11: "delivered"}
 
 
 def test_state_is_independent_of_arrival_order_and_redelivery(spark):
@@ -54,11 +53,10 @@ def test_state_is_independent_of_arrival_order_and_redelivery(spark):
 
 def test_city_status_mart_and_windows(spark):
     mart = {(r[0], r[1]): (r[2], r[3]) for r in cdc.state_city_status(cdc.current_orders(flat_events(spark))).collect()}
-    assert mart == {("Kazan", "cancelled"): (1, 850.0), ("Moscow", "created"): (1, 310.0),
-                    ("Moscow", "paid"): (2, 1620.0), ("Sochi", "paid"): (1, 2200.0)}
+    assert mart == {("Porto", "created"): (1, 44.0), ("Porto", "shipped"): (1, 90.25), ("Lyon", "delivered"): (1, 12.0)}
     windows = cdc.event_windows(cdc.parse_event_times(flat_events(spark)))
     got = sorted((r["window_start"].minute, r["events_cnt"], r["amount_sum"]) for r in windows.collect())
-    assert got == [(0, 6, 5370.0), (10, 4, 5460.0), (20, 1, 310.0)]
+    assert got == [(0, 2, 108.75), (10, 2, 107.0), (30, 4, 148.75)]
 
 
 def _image(order_id, status):

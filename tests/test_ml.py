@@ -57,13 +57,15 @@ def test_correlation_constant_feature_is_nan(spark):
     assert s[(0, 1)] == pytest.approx(float(np.corrcoef(x, y)[0, 1]))
 
 
-def test_chi_square_matches_textbook_values(spark):
-    rows = [(0.0, "0.5", "10"), (0.0, "1.5", "20"), (1.0, "1.5", "30"),
-            (0.0, "3.5", "30"), (0.0, "3.5", "40"), (1.0, "3.5", "40")]
-    df = spark.createDataFrame(rows, "label DOUBLE, a STRING, b STRING")
-    got = {r["feature"]: (r["statistic"], r["degrees_of_freedom"]) for r in ml.chi_square(df, ["a", "b"], "label").collect()}
-    assert got["a"][1] == 2 and got["a"][0] == pytest.approx(0.75)
-    assert got["b"][1] == 3 and got["b"][0] == pytest.approx(1.5)
+def test_chi_square_of_a_dependent_and_an_independent_column(spark):
+    # All four expected counts of label and paint are 4, so the statistic is 4 * 2 ** 2 / 4;
+    # side is split evenly within each of the groups and depends on nothing.
+    groups = {(0.0, "red"): 6, (0.0, "blue"): 2, (1.0, "red"): 2, (1.0, "blue"): 6}
+    rows = [(*group, "left" if i % 2 else "right") for group, n in groups.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "label DOUBLE, paint STRING, side STRING")
+    got = {r["feature"]: (r["statistic"], r["degrees_of_freedom"]) for r in ml.chi_square(df, ["paint", "side"], "label").collect()}
+    assert got["paint"] == (pytest.approx(4.0), 1)
+    assert got["side"] == (pytest.approx(0.0), 1)
 
 
 def test_classifier_held_out_accuracy(spark, data_dir):

@@ -12,10 +12,10 @@ SCHEMA = "order_id BIGINT, category STRING, amount DOUBLE"
 
 
 def test_merge_source_wins_and_inserts(spark):
-    target = spark.createDataFrame([(1, "a", 100.0), (2, "b", 250.0), (3, "c", 75.0)], SCHEMA)
-    source = spark.createDataFrame([(2, "b", 300.0), (4, None, 20.0)], SCHEMA)
-    merged = {r["order_id"]: (r["amount"], r["in_source"]) for r in V.merge_upsert(target, source, ["order_id"]).collect()}
-    assert merged == {1: (100.0, False), 2: (300.0, True), 3: (75.0, False), 4: (20.0, True)}
+    target = spark.createDataFrame([(11, "toys", 5.5), (12, "tools", 8.0)], SCHEMA)
+    source = spark.createDataFrame([(12, "garden", 0.25), (13, "toys", 9.0), (14, None, None)], SCHEMA)
+    merged = {r["order_id"]: (r["category"], r["amount"], r["in_source"]) for r in V.merge_upsert(target, source, ["order_id"]).collect()}
+    assert merged == {11: ("toys", 5.5, False), 12: ("garden", 0.25, True), 13: ("toys", 9.0, True), 14: (None, None, True)}
 
 
 def test_merge_rejects_repeated_source_keys(spark):
