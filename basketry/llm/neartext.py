@@ -180,8 +180,11 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     first = F.min(F.struct((F.col("rep") != F.col("leader")).alias("order"), "component"))["component"]
     split = rows.groupBy("band").agg(first.alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     split = rows.join(split.select("band", "main"), "band").select("band", "rep", "n", "shared", "component", (F.col("component") == F.col("main")).alias("is_main"))
+    split = stored(split.join(split.groupBy("rep").agg(F.collect_set("band").alias("buckets")), "rep"))
     left, right = split.filter("not is_main").alias("x"), split.alias("y")
-    possible = F.expr(f"x.component != y.component and (y.is_main or x.rep < y.rep) and {100 + percent} * least(x.shared, y.shared) >= {percent} * (x.n + y.n)")
+    possible = F.expr(f"""x.component != y.component and (y.is_main or x.rep < y.rep)
+        and {100 + percent} * least(x.shared, y.shared) >= {percent} * (x.n + y.n)
+        and x.band = array_min(array_intersect(x.buckets, y.buckets))""")  # texts that share several buckets meet in one
     across = stored(left.join(right, (F.col("x.band") == F.col("y.band")) & possible).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct())
     if not across.isEmpty():
         groups = components(links.union(_confirmed(across, reps, sets, percent))).withColumnRenamed("node", "rep")
