@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 def parse_iso_utc(col) -> Column:
     """Parse ISO-8601 text ending in ``Z`` or ``+00:00`` as a UTC timestamp.
 
-    Text that does not parse becomes null instead of failing the job.
+    Null stays null; text that does not parse fails the job, so no event goes missing unseen.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    parsed = F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    failure = F.raise_error(F.concat(F.lit("not an ISO-8601 time: "), c)).cast("timestamp")
+    return F.when(parsed.isNull() & c.isNotNull(), failure).otherwise(parsed)
 
 
 def utc_date(col) -> Column:

@@ -98,12 +98,17 @@ def state_checks(state: DataFrame, events: DataFrame, rank_key: str, join_key: s
                  delete_op: str, image_cols: list[str], source: str) -> DataFrame:
     """Check a current-state table against each key's newest event.
 
+    The newest event is found by a maximum, not by the ranking that builds the state.
+
     * ``late_events_ignored``: live keys whose values differ from the newest event;
     * ``deletes_applied``: keys present although their newest event is a delete;
     * ``one_row_per_key``: surplus rows per key.
     """
-    newest = newest_per_key(events, rank_key).select(
-        join_key, F.col("op").alias("_newest_op"), *[F.col(c).alias(f"_n_{c}") for c in image_cols])
+    image = F.struct(*dict.fromkeys([join_key, "op", *image_cols]))
+    newest = events.groupBy(rank_key).agg(
+        F.max_by(image, F.struct("event_ts", "ingest_ts", "event_id")).alias("_newest")).select(
+        F.col(f"_newest.{join_key}"), F.col("_newest.op").alias("_newest_op"),
+        *[F.col(f"_newest.{c}").alias(f"_n_{c}") for c in image_cols])
     joined = state.join(newest, join_key, "left")
     differs = None
     for c in image_cols:

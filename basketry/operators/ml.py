@@ -18,10 +18,12 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, VectorA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import ChiSquareTest, Correlation
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.session import work_root
+
 ORDER_FEATURES = ["amount", "discount", "lines", "units", "products"]
 
 
@@ -37,15 +39,46 @@ def order_features(silver: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.select("order_id", feats.alias("features"), "status", "payment_method", "channel")
 
 
+def mean_ranks(values: DataFrame, column: str) -> DataFrame:
+    """Every distinct value of a column with its rank; equal values share the mean of their ranks.
+
+    Values are counted first and cut into ranges, so a rank is the rows of
+    the ranges before plus those up to the value within its own range.
+    """
+    work_root(values.sparkSession)
+    counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(column).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_range").agg(F.sum("_n").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    up_to = F.sum("_n").over(Window.partitionBy("_range").orderBy(column))
+    return ranged.withColumn("_up_to", up_to).join(before, "_range").select(
+        column, (F.col("_before") + F.col("_up_to") - (F.col("_n") - 1) / 2).alias("rank"))
+
+
+def rank_features(features: DataFrame, size: int) -> DataFrame:
+    """The ``features`` arrays with every value replaced by its mean rank at that position."""
+    # Adding 0.0 turns -0.0 into 0.0, which is the same number.
+    ranked = features.select(*[(F.col("features")[i] + F.lit(0.0)).alias(f"f{i}") for i in range(size)])
+    for i in range(size):
+        ranks = mean_ranks(features.select((F.col("features")[i] + F.lit(0.0)).alias(f"f{i}")), f"f{i}")
+        ranked = ranked.join(ranks.withColumnRenamed("rank", f"r{i}"), f"f{i}")
+    return ranked.select(F.array(*[f"r{i}" for i in range(size)]).alias("features"))
+
+
 def correlation_matrix(features: DataFrame, method: str = "pearson") -> DataFrame:
     """Correlation of every pair of vector positions, as rows (i, j, r).
 
-    NaN where a feature is constant; 1 on the diagonal otherwise.
+    NaN where a feature is constant; 1 on the diagonal otherwise. The
+    ``spearman`` method correlates mean ranks.
     """
-    vec = features.select(array_to_vector("features").alias("v"))
-    matrix = Correlation.corr(vec, "v", method).first()[0].toArray()
-    n = matrix.shape[0]
+    features = features.select("features").persist()
+    n = features.select(F.size("features")).first()[0]
+    used = rank_features(features, n) if method == "spearman" else features
+    vec = used.select(array_to_vector("features").alias("v"))
+    matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
     spread = features.agg(*[F.stddev_pop(F.col("features")[i]) for i in range(n)]).first()
+    features.unpersist()
     constant = [spread[i] is None or spread[i] == 0 for i in range(n)]
     rows = [(i, j, float("nan") if constant[i] or constant[j] else float(matrix[i, j]))
             for i in range(n) for j in range(n)]

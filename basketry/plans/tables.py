@@ -194,7 +194,7 @@ def storage_profile(spark: SparkSession, root: str) -> DataFrame:
     files.partitioned_write(silver, pq_path, ["order_date"])
     csv_schema = silver.schema
     return (files.storage_profile(spark, csv_path, "csv", "orders_csv", schema=csv_schema,
-                                  options={"header": "true"})
+                                  options=files.CSV_FORMAT)
                  .unionByName(files.storage_profile(spark, pq_path, "parquet", "orders_parquet",
                                                     partition_key="order_date")))
 

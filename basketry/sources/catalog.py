@@ -6,6 +6,7 @@ so managed tables never land in a machine-local warehouse folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,36 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
 
 
+def dated_table(df: DataFrame, name: str, by: str) -> None:
+    """Save ``df`` as a table partitioned by the date column ``by``.
+
+    Later overwrites of the table replace only the dates they hold rows of.
+    """
+    (df.select(*[c for c in df.columns if c != by], by).hint("rebalance", by)
+       .write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(by).saveAsTable(name))
+
+
+def partition_dates(spark: SparkSession, name: str) -> list[dt.date]:
+    """Dates that a table partitioned by date holds, from the catalog (no data read)."""
+    parts = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    return sorted(dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in parts)
+
+
+def replace_dates(df: DataFrame, name: str, by: str, start: dt.date, end: dt.date) -> None:
+    """Make ``df`` the table's rows for ``[start, end]``; other dates keep their files.
+
+    Dates of the range that ``df`` has no rows of lose their partition.
+    ``df`` is read twice, so it should be kept or cheap.
+    """
+    spark = df.sparkSession
+    (df.select(*spark.table(name).columns).hint("rebalance", by)
+       .write.mode("overwrite").insertInto(name))
+    present = {r[0] for r in df.select(by).distinct().collect()}
+    emptied = [d for d in partition_dates(spark, name) if start <= d <= end and d not in present]
+    drop_partitions(spark, name, by, [d.isoformat() for d in emptied])
+
+
 def bucketed_table(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
     """Save ``df`` hash-bucketed (and sorted) on ``key``; returns the table by name.
 

@@ -18,14 +18,23 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+# CSV that gives every value back: quotes are doubled, null is \\N (so a text of just \\N reads
+# as null), empty text stays empty, and spaces, line breaks and microseconds are kept.
+CSV_FORMAT = {
+    "header": "true", "quoteAll": "true", "escape": '"', "nullValue": "\\N", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV, replacing whatever was at ``path``; parent folders are created."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Headered CSV with a declared schema, or inferred types when none is given."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_FORMAT)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -51,9 +60,9 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def partitioned_write(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
-    """One folder per value of ``by``; rows are clustered by it first, so each
-    value becomes one file instead of one file per task."""
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    """One folder per value of ``by``. Rows are clustered by it first, so a small
+    value becomes one file; adaptive execution splits a large one over tasks."""
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def with_source_columns(df: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ def compact(spark: SparkSession, source: str, target: str, max_files: int) -> Da
 
 
 def compact_partitions(spark: SparkSession, source: str, target: str, by: Sequence[str]) -> DataFrame:
-    """Rewrite a partitioned dataset with one file per partition folder."""
+    """Rewrite a partitioned dataset with one file per partition folder, or a few where it is large."""
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("compaction must write to a new path")
     partitioned_write(spark.read.parquet(source), target, by)

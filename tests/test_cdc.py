@@ -134,3 +134,12 @@ def test_streaming_fold_matches_batch_state_for_any_batching(spark):
                                           S.STATE_SCHEMA)
         got = sorted(tuple(r) for r in S.live_state(state).collect())
         assert got == want, arrival
+
+
+def test_state_check_notices_a_state_of_old_events(spark):
+    events = cdc.dedup_events(cdc.parse_event_times(flat_events(spark)))
+    oldest = events.groupBy("order_id").agg(F.min_by(F.struct("status", "amount"), "event_ts").alias("s")).select("order_id", "s.*")
+    report = cdc.state_checks(oldest, events, "order_id", "order_id", "d", ["status", "amount"], "flat")
+    found = {r["check_name"]: r["violations"] for r in report.collect()}
+    # Orders 7 and 8 have changed since; 9 is deleted; 11 has one event only.
+    assert found == {"late_events_ignored": 2, "deletes_applied": 1, "one_row_per_key": 0}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -10,16 +11,18 @@ from basketry.operators import cdc
 from basketry.plans import jobs, loads, streams
 from basketry.plans.layers import ShopLayers
 from basketry.session import run_dir
+from basketry.sources import catalog, files
+from basketry.streaming import changes
 
 
 def test_daily_load_is_idempotent_and_day_scoped(spark, small):
     raw = loads.land_raw_transactions(spark, small)
-    processed = f"{run_dir(spark, 'test_loads')}/processed"
+    processed = loads.new_processed_table(spark, raw)
     assert loads.load_day(spark, raw, processed, dt.date(2026, 3, 20)) is False  # no file that day
     loads.run_daily_loads(spark, raw, processed)
-    first = spark.read.parquet(processed).checkpoint(eager=True)
+    first = spark.table(processed).checkpoint(eager=True)
     loads.load_day(spark, raw, processed, dt.date(2026, 3, 2))
-    again = spark.read.parquet(processed)
+    again = spark.table(processed)
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
     assert again.where(F.col("amount") < 0).count() == 0
     assert again.groupBy("file_date", "transaction_id").count().where("count > 1").count() == 0
@@ -56,3 +59,40 @@ def test_jsonl_export_round_trip(spark, small):
 def test_course_run_passes_every_check(spark, small):
     report = {r["check_name"]: r["passed"] for r in jobs.course_medallion_run(spark, small).collect()}
     assert len(report) == 9 and all(report.values())
+
+
+def test_replaced_range_drops_emptied_dates_and_keeps_other_files(spark):
+    catalog.ensure_namespace(spark, "test_dates")
+    table = f"test_dates.days_{uuid.uuid4().hex[:8]}"
+    day = lambda n: dt.date(2026, 1, n)
+    catalog.dated_table(spark.createDataFrame([(day(n), n) for n in (1, 2, 3, 4)], "d date, v int"), table, "d")
+    held = lambda: {r["d"]: (r["v"], r["f"]) for r in spark.table(table).select("d", "v", F.col("_metadata.file_path").alias("f")).collect()}
+    before = held()
+    catalog.replace_dates(spark.createDataFrame([(day(3), 30)], "d date, v int"), table, "d", day(2), day(3))
+    after = held()
+    assert catalog.partition_dates(spark, table) == [day(1), day(3), day(4)]
+    assert after[day(3)][0] == 30 and all(after[day(n)] == before[day(n)] for n in (1, 4))
+
+
+def test_windows_do_not_depend_on_the_number_of_landed_files(spark, small):
+    events = ShopLayers(spark, small).raw("order_changes")
+    results = []
+    for tasks in (1, 8):
+        base = run_dir(spark, "test_windows")
+        for wave in ("batch_no <= 90", "batch_no > 90"):
+            events.where(wave).repartition(tasks).write.mode("append").json(f"{base}/in")
+            changes.run_watermark_windows(spark, f"{base}/in", f"{base}/out", f"{base}/_checkpoint")
+        results.append(spark.read.parquet(f"{base}/out").select("window_start", "events_cnt"))
+    assert results[0].count() > 0
+    assert results[0].exceptAll(results[1]).isEmpty() and results[1].exceptAll(results[0]).isEmpty()
+
+
+def test_csv_gives_every_value_back(spark):
+    # Texts made up to hold what CSV files tend to lose.
+    texts = ["  spaces  ", "", None, 'a "quote", b', "two\nlines", "cr\r\nlf", "back\\slash", "zażółć", '"', "\\"]
+    rows = [(i, t, dt.datetime(2026, 1, 2, 3, 4, 5, 678901)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "i int, t string, at timestamp")
+    path = f"{run_dir(spark, 'test_csv')}/rows"
+    files.write_csv(df, path)
+    back = files.read_csv(spark, path, df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))

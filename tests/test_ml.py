@@ -85,3 +85,10 @@ def test_names_upper(spark):
     df = spark.createDataFrame([(1, "straße  köln"), (2, None)], "user_id BIGINT, name STRING")
     got = dict((r["user_id"], r["name_upper"]) for r in ml.names_upper(df).collect())
     assert got == {1: "STRASSE  KÖLN", 2: None}
+
+
+def test_equal_values_share_their_mean_rank(spark):
+    values = [3.0, 1.0, 3.0, 3.0, -2.0, 7.5, 1.0] * 9
+    got = {r["v"]: r["rank"] for r in ml.mean_ranks(spark.createDataFrame([(v,) for v in values], "v double"), "v").collect()}
+    ordered = sorted(values)
+    assert got == {v: sum(i + 1 for i, x in enumerate(ordered) if x == v) / ordered.count(v) for v in set(values)}
