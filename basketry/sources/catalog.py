@@ -43,11 +43,12 @@ def replace_dates(df: DataFrame, name: str, by: str, start: dt.date, end: dt.dat
     ``df`` is read twice, so it should be kept or cheap.
     """
     spark = df.sparkSession
+    held = [d for d in partition_dates(spark, name) if start <= d <= end]
     (df.select(*spark.table(name).columns).hint("rebalance", by)
        .write.mode("overwrite").insertInto(name))
-    present = {r[0] for r in df.select(by).distinct().collect()}
-    emptied = [d for d in partition_dates(spark, name) if start <= d <= end and d not in present]
-    drop_partitions(spark, name, by, [d.isoformat() for d in emptied])
+    if held:
+        present = {r[0] for r in df.select(by).distinct().collect()}
+        drop_partitions(spark, name, by, [d.isoformat() for d in held if d not in present])
 
 
 def bucketed_table(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
