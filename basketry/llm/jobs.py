@@ -91,7 +91,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
-    """How likely the characters of every document are to a network trained on all documents."""
+    """How likely the tokens of every document are, judged by all other documents."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return score_likelihood(docs, fit_signs(docs)).drop("text")
 

@@ -1,164 +1,294 @@
 """Score documents by masked pseudo-likelihood.
 
-A small network sees the two characters before and the two after a hidden one
-and gives a probability to every character. It is trained on counts of all
-five-character windows of the whole corpus; as windows come from a small
-alphabet, training needs no further look at the texts. The logarithms of its
-probabilities form one table, and a document's score is the mean of the
-entries of all its characters.
+Every token (a word, a mark, or a character of a script without blanks) is
+hidden in turn and predicted from the two tokens before and the two after it.
+The predictions come from counts over the whole corpus, which grow with it: how
+often each token occurs, and how often each two tokens stand one or two places
+apart. A text's own counts are left out, so that it cannot vouch for itself.
+A trained gate weighs the predictions by how well the neighbours are known;
+tokens that no other text holds are spelled from the corpus's characters.
+
+Counts never meet in one place. Texts are packed into blocks; each block sends
+its distinct codes, cut into ranges, to the tasks that add them up, and gets the
+totals back in the order sent.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.text import blocks, utf8
+from basketry.llm.storage import stored
+from basketry.llm.text import blocks, mix, utf8
 
-#: Signs that the network tells apart: blank, other, mark, digit, and the commonest letters.
-ALPHABET = 22
-_HIGH = 0x250
+#: Bytes of text in one block.
+BLOCK_TEXT = 8 << 20
+_POINTS = 0x110000
+_CODE_BITS = 48
+_PLACES = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, dtype=np.uint64))
+#: Scripts written without blanks between words: Thai to Tibetan, Burmese, Khmer, and from the CJK radicals on.
+_UNSPACED = [(0xE00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800), (0x2E80, 0xABFF), (0xF900, 0xFB00), (0x1B000, 0x1B300), (0x20000, 0x40000)]
 
 
 class SignModel(NamedTuple):
-    """The sign of every code point (the last entry is for all higher ones) and log probabilities by window."""
+    """The texts it was fitted on, their packed blocks with totals, log chances of characters, all tokens, and the gate."""
 
-    signs: np.ndarray
-    table: np.ndarray
+    docs: DataFrame
+    blocks: DataFrame
+    letters: np.ndarray
+    tokens: int
+    gate: np.ndarray
 
 
-def _points(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Code points of blocks of lower-cased texts, and where each text starts."""
-    data, starts = utf8(column)
-    for at, to in blocks(starts, 1 << 20):
-        texts = [data[a:b].tobytes().decode().lower() for a, b in zip(starts[at:to], starts[at + 1 : to + 1])]
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)
-        yield np.minimum(points, _HIGH), np.cumsum([0, *map(len, texts)])
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed planes of bytes."""
+    return pa.compress(np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
 
 
-def _windows(points: np.ndarray, starts: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the window around every character, and the text it belongs to. Blanks pad the ends."""
-    lengths = np.diff(starts)
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    padded = np.zeros(len(points) + 4 * len(lengths) + 4, dtype=np.int64)
-    place = np.arange(len(points)) + 4 * owner + 2
-    padded[place] = signs[points]
-    window = padded[place]
-    for step in (1, -1, 2, -2):  # the hidden sign counts least
-        window = window + padded[place + step] * ALPHABET ** {1: 1, -1: 2, 2: 3, -2: 4}[step]
-    return window, owner
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.int64).reshape(-1)
 
 
-def _alphabet(docs: DataFrame, text: str) -> np.ndarray:
-    """Give the commonest letters a sign of their own."""
+@functools.cache
+def _in_words() -> np.ndarray:
+    """Which characters join with their neighbours to words."""
+    joined = np.array([chr(p).isalnum() or 0x300 <= p < 0x370 or 0x900 <= p < 0xE00 for p in range(_POINTS)])
+    for low, high in _UNSPACED:
+        joined[low:high] = False
+    return joined
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_HIGH + 1, dtype=np.int64)
+
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased characters, where each token starts in them, the text of each token, and the characters per text.
+
+    Single blanks only part tokens; line breaks, tabs and further blanks are tokens.
+    """
+    texts = [t.lower() for t in column.fill_null("").to_pylist()]
+    lengths = np.array([len(t) for t in texts], dtype=np.int64)
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)
+    ends = np.cumsum(lengths)
+    edge = np.zeros(len(points) + 1, dtype=bool)
+    edge[ends - lengths] = True
+    word, blank = _in_words()[points], points == 32
+    first = ~word
+    first[1:] |= ~word[:-1]
+    first |= edge[:-1]
+    first[1:] &= ~(blank[1:] & ~(blank[:-1] & ~edge[1:-1]))
+    first[:1] &= ~blank[:1]
+    starts = np.flatnonzero(first)
+    return points, starts, np.searchsorted(ends, starts, side="right"), lengths
+
+
+def _summed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, starts) if len(starts) else values[:0]
+
+
+def _apart(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which blanks only part tokens."""
+    apart = points == 32
+    apart[starts] = False
+    return apart
+
+
+def _codes(points: np.ndarray, starts: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Codes of all tokens, then of all pairs one and two places apart; and the first token of each pair."""
+    place = np.arange(len(points))
+    place -= np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(points)]])))
+    values = (points.astype(np.uint64) + np.uint64(1)) * _PLACES[place & 0xFFFF]
+    values[_apart(points, starts)] = 0
+    token = mix(_summed(values, starts))
+    codes, firsts = [token], []
+    for gap in (1, 2):
+        at = np.flatnonzero(owner[gap:] == owner[:-gap])
+        firsts.append(at)
+        codes.append(mix(token[at] * np.uint64(2 * gap + 1) + (token[at + gap] >> np.uint64(7)) * _PLACES[gap]))
+    return (np.concatenate(codes) >> np.uint64(64 - _CODE_BITS)).astype(np.int64), firsts
+
+
+def _packed(docs: DataFrame, text: str) -> DataFrame:
+    """Blocks of whole rows, each with its number and how often it holds each character (-1: tokens)."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for points, _ in _points(batch.column(0)):
-                total += np.bincount(points, minlength=_HIGH + 1)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["point", "n"])
-
-    counts = docs.select(text).mapInArrow(count, "point bigint, n bigint").groupBy("point").agg(F.sum("n").alias("n")).collect()
-    signs = np.array([0 if chr(p).isspace() else 3 if chr(p).isdigit() else 1 if chr(p).isalpha() else 2 for p in range(_HIGH + 1)])
-    letters = sorted((-r["n"], r["point"]) for r in counts if r["point"] < _HIGH and chr(r["point"]).isalpha())
-    for sign, (_, point) in enumerate(letters[: ALPHABET - 4], start=4):
-        signs[point] = sign
-    return signs
-
-
-def _train(contexts: np.ndarray, counts: np.ndarray, hidden: int, rounds: int, rate: float) -> np.ndarray:
-    """Log probabilities of every sign in every context, after training on the counted contexts."""
-    random = np.random.default_rng(0)
-    parts = [(np.arange(ALPHABET**4) // ALPHABET**k) % ALPHABET for k in range(4)]
-    shapes = [(ALPHABET, hidden)] * 4 + [(hidden, ALPHABET), (ALPHABET,)]
-    weights = [(random.normal(0, 0.3, s)).astype(np.float32) for s in shapes]
-    moments = [(np.zeros(s, np.float32), np.zeros(s, np.float32)) for s in shapes]
-
-    def forward(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inner = np.tanh(sum(w[p[rows]] for w, p in zip(weights, parts)))
-        scores = inner @ weights[4] + weights[5]
-        scores -= scores.max(axis=1, keepdims=True)
-        return inner, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    share = counts.sum(axis=1) / max(1.0, counts.sum())
-    for step in range(1, rounds + 1):
-        rows = random.choice(len(contexts), 8192, p=share) if len(contexts) else contexts
-        if not len(rows):
-            break
-        inner, logs = forward(contexts[rows])
-        wanted = counts[rows] / counts[rows].sum(axis=1, keepdims=True)
-        error = ((np.exp(logs) - wanted) / len(rows)).astype(np.float32)
-        back = (error @ weights[4].T) * (1 - inner**2)
-        slopes = [_summed(p[contexts[rows]], back) for p in parts] + [inner.T @ error, error.sum(axis=0)]
-        for w, (m, v), g in zip(weights, moments, slopes):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    everything = np.arange(ALPHABET**4)
-    return np.concatenate([forward(part)[1] for part in np.array_split(everything, 16)]).astype(np.float32)
-
-
-def _summed(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Rows added up by key."""
-    hot = np.zeros((ALPHABET, len(keys)), dtype=np.float32)
-    hot[keys, np.arange(len(keys))] = 1
-    return hot @ rows
-
-
-def fit_signs(docs: DataFrame, text: str = "text", hidden: int = 48, rounds: int = 400, rate: float = 0.02) -> SignModel:
-    """Train on the windows of all texts.
-
-    The driver receives one count per distinct window, of which there are at
-    most ALPHABET ** 5 (about five million), whatever the size of the corpus.
+            column = batch.column(batch.schema.names.index(text))
+            for at, to in blocks(utf8(column)[1], BLOCK_TEXT):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(batch.slice(at, to - at))
+                points, starts, _, _ = _tokens(column.slice(at, to - at))
+                counts = np.bincount(points, minlength=1)
+                found = np.flatnonzero(counts)
+                letters = pa.MapArray.from_arrays([0, len(found) + 1], pa.array(np.append(found, -1), pa.int32()), pa.array(np.append(counts[found], len(starts)), pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary()), letters], ["rows", "letters"])
+
+    packed = docs.mapInArrow(pack, "rows binary, letters map<int, bigint>")
+    return stored(packed.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _unpacked(rows: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
+
+
+def _with_totals(asking: DataFrame, corpus: DataFrame, text: str) -> DataFrame:
+    """Add to each asking block how often the corpus holds each of its distinct codes."""
+    ranges = max(1, corpus.count())
+    edges = np.linspace(0, 1 << _CODE_BITS, ranges + 1).astype(np.int64)
+
+    def send(counted: bool):
+        def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, rows in zip(batch.column(0), batch.column(1)):
+                    docs = _unpacked(rows)
+                    points, starts, owner, _ = _tokens(docs.column(docs.schema.names.index(text)))
+                    codes = np.sort(_codes(points, starts, owner)[0])
+                    new = np.flatnonzero(np.diff(codes, prepend=-1))
+                    codes, counts = codes[new], np.diff(np.append(new, len(codes))) * counted
+                    cuts = np.searchsorted(codes, edges)
+                    parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+                    columns = [[block.as_py()] * len(parts), [k for k, _, _ in parts], [b - a for _, a, b in parts]]
+                    packs = [[_pack(np.diff(codes[a:b], prepend=0)) for _, a, b in parts], [_pack(counts[a:b]) for _, a, b in parts]]
+                    types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns + packs, types)], ["block", "range", "n", "codes", "counts"])
+
+        return sent
+
+    def add(part: pa.Table) -> pa.Table:
+        sizes = part["n"].to_pylist()
+        codes = np.concatenate([np.cumsum(_unpack(c, n)) for c, n in zip(part["codes"].to_pylist(), sizes)])
+        counts = np.concatenate([_unpack(c, n) for c, n in zip(part["counts"].to_pylist(), sizes)])
+        order = np.argsort(codes, kind="stable")
+        new = np.diff(codes[order], prepend=-1) != 0
+        sums = np.add.reduceat(counts[order], np.flatnonzero(new))
+        totals = np.empty_like(counts)
+        totals[order] = sums[np.cumsum(new) - 1]
+        back = [_pack(t) for t in np.split(totals, np.cumsum(sizes)[:-1])]
+        return pa.table({"block": part["block"], "range": part["range"], "n": part["n"], "totals": pa.array(back, pa.binary())}).filter(pc.is_valid(part["block"]))
+
+    shape = "block bigint, range int, n bigint, codes binary, counts binary"
+    sent = asking.select("block", "rows").mapInArrow(send(asking is corpus), shape)
+    if asking is not corpus:
+        known = corpus.select("block", "rows").mapInArrow(send(True), shape)
+        sent = sent.unionByName(known.withColumn("block", F.lit(None).cast("long")))
+    totals = sent.groupBy("range").applyInArrow(add, "block bigint, range int, n bigint, totals binary")
+    lists = totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "n", "totals"))).alias("totals"))
+    return stored(asking.select("block", "rows").join(lists, "block", "left"))
+
+
+def _predictions(column: pa.Array, totals: list[dict] | None, letters: np.ndarray, tokens: int, own: bool) -> tuple[np.ndarray, ...]:
+    """For every token: log chance by spelling, chances by frequency and by each neighbour, and how well those are known.
+
+    Also the text of each token and the characters per text.
     """
-    signs = _alphabet(docs, text)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ALPHABET**5, dtype=np.int64)
+    points, starts, owner, lengths = _tokens(column)
+    codes, firsts = _codes(points, starts, owner)
+    n = len(starts)
+    order = np.argsort(codes, kind="stable")
+    new = np.diff(codes[order], prepend=-1) != 0
+    others = np.concatenate([_unpack(t["totals"], t["n"]) for t in totals or []] or [np.zeros(0, np.int64)])[np.cumsum(new) - 1]
+    if own:  # equal codes are in order of their texts
+        texts = np.concatenate([owner, *[owner[at] for at in firsts]])[order]
+        runs = np.flatnonzero(new | (np.diff(texts, prepend=-1) != 0))
+        sizes = np.diff(np.append(runs, len(order)))
+        others = others - np.repeat(sizes, sizes)
+    counts = np.empty(len(codes), dtype=np.float32)
+    counts[order] = others
+    single, pairs = counts[:n], np.split(counts[n:], [len(firsts[0])])
+    chances, known = np.zeros((n, 6), np.float32), np.zeros((n, 5), np.float32)
+    spelled = _summed(np.where(_apart(points, starts), 0, letters[points]), starts) + letters[-1]
+    chances[:, 0] = np.exp(np.maximum(spelled, -80))
+    chances[:, 1] = single / np.maximum(1, tokens - own * np.bincount(owner, minlength=len(lengths))[owner])
+    known[:, 0] = 1
+    sure = np.log1p(single) / 10
+    for gap, (at, both) in enumerate(zip(firsts, pairs), start=1):
+        chances[at + gap, 2 * gap] = both / np.maximum(1, single[at])
+        chances[at, 2 * gap + 1] = both / np.maximum(1, single[at + gap])
+        known[at + gap, 2 * gap - 1], known[at, 2 * gap] = sure[at], sure[at + gap]
+    return spelled, chances, known, owner, lengths
+
+
+def _shares(known: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    scores = np.exp(known @ gate)
+    return scores / scores.sum(axis=1, keepdims=True)
+
+
+def _trained(chances: np.ndarray, known: np.ndarray, steps: int, rate: float) -> np.ndarray:
+    """A gate fitted to all tokens of a block, in at least ``steps`` steps."""
+    gate = np.zeros((known.shape[1], chances.shape[1]), np.float32)
+    parts = len(chances) // 32768 + 1
+    for step in range(-(-steps // parts) * parts):
+        rows = slice(step % parts, None, parts)
+        shares = _shares(known[rows], gate)
+        likely = shares * chances[rows]
+        likely /= likely.sum(axis=1, keepdims=True)
+        gate += rate * known[rows].T @ (likely - shares) / len(shares)
+    return gate
+
+
+def fit_signs(docs: DataFrame, text: str = "text", steps: int = 100, rate: float = 2.0) -> SignModel:
+    """Count all tokens and pairs of the corpus and train the gate.
+
+    Every block trains a gate on all its tokens; their mean, weighted by tokens, is the model's.
+    """
+    packed = _packed(docs, text)
+    rows = packed.select(F.explode("letters").alias("point", "n")).groupBy("point").agg(F.sum("n").alias("n")).collect()
+    counts = np.ones(_POINTS + 1)
+    for row in rows:
+        counts[row["point"]] += row["n"]
+    letters, tokens = np.log(counts / counts.sum()).astype(np.float32), int(counts[-1]) - 1
+    asked = _with_totals(packed, packed, text)
+    shared = docs.sparkSession.sparkContext.broadcast(letters)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(30), 0
         for batch in batches:
-            for points, starts in _points(batch.column(0)):
-                window, _ = _windows(points, starts, signs)
-                total += np.bincount(window, minlength=len(total))
-        found = np.flatnonzero(total)
-        for part in np.array_split(found, len(found) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["window", "n"])
-
-    summed = docs.select(text).mapInArrow(count, "window int, n bigint").groupBy("window").agg(F.sum("n").alias("n"))
-    rows = summed.toArrow()
-    windows, n = rows["window"].to_numpy(), rows["n"].to_numpy()
-    contexts, place = np.unique(windows // ALPHABET, return_inverse=True)
-    counts = np.zeros((len(contexts), ALPHABET), dtype=np.float32)
-    counts[place, windows % ALPHABET] = n
-    return SignModel(signs, _train(contexts, counts, hidden, rounds, rate).reshape(-1))
+            for rows, totals in zip(batch.column(0), batch.column(1)):
+                block = _unpacked(rows)
+                _, chances, known, _, _ = _predictions(block.column(block.schema.names.index(text)), totals.as_py(), shared.value, tokens, True)
+                if len(chances):
+                    total += len(chances) * _trained(chances, known, steps, rate).reshape(-1)
+                    n += len(chances)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()]), pa.array([n])], ["gate", "n"])
+
+    gates = asked.select("rows", "totals").mapInArrow(train, "gate array<double>, n bigint").collect()
+    gate = sum((np.array(r["gate"]) for r in gates), np.zeros(30)) / max(1, sum(r["n"] for r in gates))
+    return SignModel(docs, asked, letters, tokens, gate.reshape(5, 6).astype(np.float32))
 
 
 def score_likelihood(docs: DataFrame, model: SignModel, text: str = "text") -> DataFrame:
-    """Add ``n_signs``, ``log_likelihood`` (summed over all characters) and ``mean_log_likelihood``.
+    """Add ``n_signs`` (characters), ``n_tokens``, ``log_likelihood`` (summed over all tokens) and ``mean_log_likelihood`` (per token).
 
-    Null and empty texts have 0 characters, the sum 0 and a null mean. Columns
-    of these names are replaced; all others stay.
+    For the DataFrame that the model was fitted on, each text is judged by all
+    others. Texts without tokens, such as null and empty ones, have the sum 0
+    and a null mean. Columns of these names are replaced; all others stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["n_signs", "log_likelihood"]
+    own = docs is model.docs
+    asked = model.blocks if own else _with_totals(_packed(docs, text), model.blocks, text)
+    shared = docs.sparkSession.sparkContext.broadcast((model.letters, model.gate))
+    tokens, names = model.tokens, ["n_signs", "n_tokens", "log_likelihood"]
+    kept = docs.drop(*names, "mean_log_likelihood")
+    columns = kept.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signs, table = shared.value
+        letters, gate = shared.value
         for batch in batches:
-            sums, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
-            for points, starts in _points(batch.column(batch.schema.names.index(text))):
-                window, owner = _windows(points, starts, signs)
-                sums.append(np.bincount(owner, weights=table[window], minlength=len(starts) - 1))
-                sizes.append(np.diff(starts))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))], [*batch.schema.names, *names])
+            for rows, totals in zip(batch.column(0), batch.column(1)):
+                block = _unpacked(rows)
+                spelled, chances, known, owner, lengths = _predictions(block.column(block.schema.names.index(text)), totals.as_py(), letters, tokens, own)
+                shares = _shares(known, gate)
+                with np.errstate(divide="ignore"):
+                    seen = np.log((shares[:, 1:] * chances[:, 1:]).sum(axis=1, dtype=np.float64))
+                logs = np.logaddexp(seen, np.log(shares[:, 0]) + spelled)
+                added = [lengths, np.bincount(owner, minlength=len(lengths)), np.bincount(owner, weights=logs, minlength=len(lengths))]
+                yield pa.RecordBatch.from_arrays([*block.select(columns).columns, *map(pa.array, added)], [*columns, *names])
 
-    kept = docs.drop(*names, "mean_log_likelihood")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    scored = kept.mapInArrow(score, f"{schema}, n_signs bigint, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_signs"))
+    scored = asked.select("rows", "totals").mapInArrow(score, f"{schema}, n_signs bigint, n_tokens bigint, log_likelihood double")
+    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
