@@ -19,9 +19,11 @@ from basketry.session import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any letter, whose language is undetermined; others get the predicted language."""
-    named = identify_language(docs, fit_languages(docs))
-    return named.filter("lang_pred != 'und'").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drop documents without any letter; others get the predicted language, or keep theirs where no label exists to learn from."""
+    lettered, model = docs.filter(F.col("text").rlike(r"\p{L}")), fit_languages(docs)
+    if model.languages == ["und"]:
+        return lettered
+    return identify_language(lettered, model).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def first_of_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
