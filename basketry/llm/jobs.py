@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.idfiles import read_token_ids, write_token_ids
 from basketry.llm.langid import fit_languages, identify_language
 from basketry.llm.likelihood import fit_signs, score_likelihood
 from basketry.llm.mixing import mix_sources
@@ -17,6 +21,7 @@ from basketry.llm.secrets import find_secrets
 from basketry.llm.toxicity import fit_toxicity, score_toxicity
 from basketry.llm.urls import filter_urls
 from basketry.llm.vectors import near_duplicate_vectors
+from basketry.session import run_dir
 
 #: Host, path and verdict: English pages of one domain are blocked but for its main host, and two languages under .net.
 URL_RULES = [
@@ -119,3 +124,20 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, at a similarity of 0.85; the first of each group is kept."""
     grouped = near_duplicate_texts(table(spark, root, "documents"), percent=85)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def _with_checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ids of each row by the CRC-32 of their bytes (32 bits each, lowest byte first)."""
+    for batch in batches:
+        ids = batch.column("ids")
+        values, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy()
+        sums = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Where the token ids of every document lie in the written files, how many there are, and their checksum."""
+    path = run_dir(spark, "token_ids")
+    write_token_ids(table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    stored_ids = read_token_ids(spark, path)
+    return stored_ids.mapInArrow(_with_checksum, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
