@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from basketry.llm.text import blocks, utf8
 
 #: Bytes of text tokenized in one step.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 2 << 20
 #: Pieces that a worker remembers before it starts anew.
-MEMO_PIECES = 4_000_000
+MEMO_PIECES = 600_000
 
 #: ORC settings: rows per index entry, bytes per stripe, share of false hits in the Bloom filters.
 ORC_OPTIONS = {"orc.row.index.stride": "1000", "orc.stripe.size": str(64 << 20), "orc.bloom.filter.fpp": "0.01"}
