@@ -7,7 +7,7 @@ so managed tables never land in a machine-local warehouse folder.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,19 +36,23 @@ def partition_dates(spark: SparkSession, name: str) -> list[dt.date]:
     return sorted(dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in parts)
 
 
-def replace_dates(df: DataFrame, name: str, by: str, start: dt.date, end: dt.date) -> None:
-    """Make ``df`` the table's rows for ``[start, end]``; other dates keep their files.
+def days(start: dt.date, end: dt.date) -> list[dt.date]:
+    """Every date from ``start`` to ``end``, both included."""
+    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
-    Dates of the range that ``df`` has no rows of lose their partition.
-    ``df`` is read twice, so it should be kept or cheap.
+
+def replace_dates(df: DataFrame, name: str, by: str, dates: Iterable[dt.date]) -> None:
+    """Make ``df`` the table's rows for the given dates; other dates keep their files.
+
+    ``df`` holds rows of these dates only; those without any lose their
+    partition. ``df`` is read twice, so it should be kept or cheap.
     """
-    spark = df.sparkSession
-    held = [d for d in partition_dates(spark, name) if start <= d <= end]
+    spark, dates = df.sparkSession, set(dates)
+    held = [d for d in partition_dates(spark, name) if d in dates]
+    present = {r[0] for r in df.select(by).distinct().collect()} if held else set()
     (df.select(*spark.table(name).columns).hint("rebalance", by)
        .write.mode("overwrite").insertInto(name))
-    if held:
-        present = {r[0] for r in df.select(by).distinct().collect()}
-        drop_partitions(spark, name, by, [d.isoformat() for d in held if d not in present])
+    drop_partitions(spark, name, by, [d.isoformat() for d in held if d not in present])
 
 
 def bucketed_table(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:

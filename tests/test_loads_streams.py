@@ -11,7 +11,7 @@ from basketry.operators import cdc
 from basketry.plans import jobs, loads, streams
 from basketry.plans.layers import ShopLayers
 from basketry.session import run_dir
-from basketry.sources import catalog, files
+from basketry.sources import catalog, files, jdbc
 from basketry.streaming import changes
 
 
@@ -34,6 +34,20 @@ def test_backfill_equals_daily_load(spark, small):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_backfill_keeps_days_whose_raw_file_is_gone(spark, small):
+    raw, processed = loads.processed_transactions(spark, small)
+    day = lambda n: dt.date(2026, 3, n)
+    spark.sql(f"INSERT INTO {processed} VALUES ('gone', 1, 5.0D, 'EUR', TIMESTAMP '2026-03-16', DATE '2026-03-16')")
+    before = spark.table(processed).checkpoint(eager=True)
+    catalog.drop_partitions(spark, raw, "file_date", [day(n).isoformat() for n in range(1, 15)])
+    # Made up for the test: a day of which every raw row is rejected.
+    spark.sql(f"INSERT OVERWRITE {raw} PARTITION (file_date = '2026-03-18') SELECT 'x', 1, -1.0D, 'EUR', TIMESTAMP '2026-03-18'")
+    loads.backfill(spark, raw, processed, day(5), day(25))
+    after = spark.table(processed)
+    want = before.where("file_date != '2026-03-18' and transaction_id != 'gone'")
+    assert after.exceptAll(want).isEmpty() and want.exceptAll(after).isEmpty()
+
+
 def test_retention_sweep(spark, small):
     rows = loads.raw_retention_sweep(spark, small).collect()
     assert all(r["removed"] == (r["file_date"] < dt.date(2026, 4, 11)) for r in rows)
@@ -56,6 +70,15 @@ def test_jsonl_export_round_trip(spark, small):
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
 
 
+def test_database_table_holds_each_order_once(spark, small):
+    url = "jdbc:derby:memory:orders_test;create=true"
+    delivered = loads.jdbc_orders_roundtrip(spark, small, url)
+    silver = ShopLayers(spark, small).silver_orders.select(*loads.JDBC_COLUMNS)
+    table = jdbc.jdbc_read(spark, url, "ORDERS_SILVER").toDF(*silver.columns)
+    assert table.exceptAll(silver).isEmpty() and silver.exceptAll(table).isEmpty()
+    assert delivered.count() == silver.where("status = 'delivered'").count() > 0
+
+
 def test_course_run_passes_every_check(spark, small):
     report = {r["check_name"]: r["passed"] for r in jobs.course_medallion_run(spark, small).collect()}
     assert len(report) == 9 and all(report.values())
@@ -68,7 +91,7 @@ def test_replaced_range_drops_emptied_dates_and_keeps_other_files(spark):
     catalog.dated_table(spark.createDataFrame([(day(n), n) for n in (1, 2, 3, 4)], "d date, v int"), table, "d")
     held = lambda: {r["d"]: (r["v"], r["f"]) for r in spark.table(table).select("d", "v", F.col("_metadata.file_path").alias("f")).collect()}
     before = held()
-    catalog.replace_dates(spark.createDataFrame([(day(3), 30)], "d date, v int"), table, "d", day(2), day(3))
+    catalog.replace_dates(spark.createDataFrame([(day(3), 30)], "d date, v int"), table, "d", [day(2), day(3)])
     after = held()
     assert catalog.partition_dates(spark, table) == [day(1), day(3), day(4)]
     assert after[day(3)][0] == 30 and all(after[day(n)] == before[day(n)] for n in (1, 4))
