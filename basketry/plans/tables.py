@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from basketry.operators import cdc, cleaning, quality
 from basketry.operators import tables as V
 from basketry.plans.layers import ShopLayers, with_layers
 from basketry.schemas import SHOP_ORDERS, SILVER_ORDER_COLUMNS
-from basketry.session import run_dir, work_root
-from basketry.sources import files
+from basketry.session import run_dir
+from basketry.sources import catalog, files
+from basketry.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -153,27 +155,33 @@ def order_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     return V.read_snapshot(spark, table, 1)
 
 
+def append_orders(spark: SparkSession, root: str) -> VersionedTable:
+    """A catalog table of silver orders: those before the cut-off as version 0, the rest appended as version 1."""
+    silver = ShopLayers(spark, root).silver_orders
+    catalog.ensure_namespace(spark, "shop")
+    table = VersionedTable.create(spark, f"shop.orders_{uuid.uuid4().hex[:12]}", silver.schema)
+    early = F.col("order_date") < F.lit(APPEND_CUTOFF)
+    table.append(silver.where(early), "CREATE")
+    table.append(silver.where(~early))
+    return table
+
+
 def orders_table_append(spark: SparkSession, root: str) -> DataFrame:
     """A catalog table of silver orders built by one create and one append, with two versions."""
-    silver = ShopLayers(spark, root).silver_orders
-    base = run_dir(spark, "append")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS shop LOCATION '{work_root(spark)}/warehouse/shop.db'")
-    name = "shop.orders_versions"
-    history = f"{base}/orders_versions"
-    first = silver.where(F.col("order_date") < F.lit(APPEND_CUTOFF))
-    first.write.mode("overwrite").format("parquet").saveAsTable(name)
-    _record(spark, history, 0, "CREATE", spark.table(name))
-    later = silver.where(F.col("order_date") >= F.lit(APPEND_CUTOFF))
-    later.write.mode("append").format("parquet").saveAsTable(name)
-    _record(spark, history, 1, "APPEND", spark.table(name))
-    return spark.table(name)
-
-
-def _record(spark: SparkSession, history_root: str, version: int, operation: str, df: DataFrame) -> None:
-    rows = df.count()
-    spark.createDataFrame([(version, operation, f"{operation.lower()} of orders", rows, history_root,
-                            dt.datetime.now(dt.timezone.utc))], V.HISTORY_SCHEMA) \
-         .coalesce(1).write.mode("append").parquet(V.history_path(history_root))
+    return append_orders(spark, root).read()
+
+
+def orders_append_rollback(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of the orders table after an append was undone by restoring version 0."""
+    table = append_orders(spark, root)
+    table.restore(0)
+    versions = [table.read(v).select(F.lit(v).alias("version"), *SILVER_ORDER_COLUMNS) for v in range(3)]
+    return versions[0].unionByName(versions[1]).unionByName(versions[2])
+
+
+ORDERS_APPEND_ROLLBACK_SQL = with_layers("""
+SELECT v.version, s.* FROM silver_shop_orders AS s
+JOIN (VALUES (0), (1), (2)) AS v(version) ON v.version = 1 OR s.order_date < DATE '2026-04-01'""")
 
 
 def order_file_compaction(spark: SparkSession, root: str, small_files: int = 48,
