@@ -12,7 +12,7 @@ arrival order or batching.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.money import money_sum
@@ -56,6 +56,28 @@ def current_orders(changes: DataFrame) -> DataFrame:
     return newest_per_key(events, "order_id").where(F.col("op") != "d").select(*FLAT_STATE_COLUMNS)
 
 
+def history_periods(events: DataFrame, values: tuple[str, ...] = ("status", "amount", "city")) -> DataFrame:
+    """From when to when each order had which values, by its deduplicated events.
+
+    Of events at the same time only the last counts. Adjoining periods with
+    equal values are one; a delete ends a period and has none of its own.
+    ``valid_to`` is null while the period still holds. Both windows share one
+    shuffle and sort by order.
+    """
+    by_time = Window.partitionBy("order_id").orderBy("event_ts", "ingest_ts", "event_id")
+    counting = events.withColumn("valid_to", F.lead("event_ts").over(by_time)).where(
+        F.col("valid_to").isNull() | (F.col("valid_to") != F.col("event_ts")))
+    same = F.lag("op").over(by_time) != "d"
+    for value in values:
+        same &= F.lag(value).over(by_time).eqNullSafe(F.col(value))
+    opens = ~F.coalesce(same, F.lit(False)) | (F.col("op") == "d")
+    numbered = counting.withColumn("_opens", opens).withColumn("_period", F.count_if("_opens").over(by_time))
+    periods = numbered.where("op != 'd'").groupBy("order_id", "_period").agg(
+        *[F.first(v).alias(v) for v in values], F.min("event_ts").alias("valid_from"),
+        F.max_by("valid_to", "event_ts").alias("valid_to"))
+    return periods.select("order_id", *values, "valid_from", "valid_to")
+
+
 def envelope_events(envelopes: DataFrame) -> DataFrame:
     """Deduplicated envelopes flattened to their image (after, or before for deletes)."""
     events = dedup_events(parse_event_times(envelopes))

@@ -22,16 +22,18 @@ from basketry.functions.times import iso_weekday, week_start
 from basketry.operators.keys import latest_per_key
 
 
-def with_grand_total(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Attach the column's total over all rows.
+def with_single_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame, such as a global aggregate, to every row.
 
-    The total is a global aggregate (exactly one row), joined by broadcast,
-    so no row of ``df`` moves.
+    The row is joined by broadcast, so no row of ``df`` moves.
     """
-    total = df.agg(F.sum(col).alias(name)).withColumn("_one", F.lit(1))
-    return (df.withColumn("_one", F.lit(1))
-              .join(F.broadcast(total), "_one")
-              .drop("_one"))
+    one = F.lit(1).alias("_one")
+    return df.select("*", one).join(F.broadcast(row.select("*", one)), "_one").drop("_one")
+
+
+def with_grand_total(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Attach the column's total over all rows."""
+    return with_single_row(df, df.agg(F.sum(col).alias(name)))
 
 
 def _share(part: Column, whole: Column) -> Column:

@@ -255,3 +255,31 @@ FROM f""")
 
 
 STREAM_STATE_TO_GOLD_SQL = with_cdc_layers("SELECT status, count(*) AS orders_cnt FROM envelope_state GROUP BY status")
+
+
+def order_history_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Which status, amount and city each order had from when to when; written as a silver table."""
+    events = cdc.dedup_events(cdc.parse_event_times(ShopLayers(spark, root).raw("order_changes")))
+    path = f"{run_dir(spark, 'order_history')}/silver/order_history"
+    cdc.history_periods(events).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+ORDER_HISTORY_PERIODS_SQL = """
+WITH events AS (
+  SELECT order_id, op, status, amount, city, CAST(event_ts AS TIMESTAMPTZ) AS event_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts) AS copy FROM order_changes)
+  WHERE copy = 1
+  QUALIFY row_number() OVER (PARTITION BY order_id, event_at ORDER BY CAST(ingest_ts AS TIMESTAMPTZ) DESC, event_id DESC) = 1
+),
+marked AS (
+  SELECT *, CASE WHEN op <> 'd' AND lag(op) OVER w <> 'd' AND lag(status) OVER w IS NOT DISTINCT FROM status
+                  AND lag(amount) OVER w IS NOT DISTINCT FROM amount AND lag(city) OVER w IS NOT DISTINCT FROM city
+                 THEN 0 ELSE 1 END AS opens
+  FROM events WINDOW w AS (PARTITION BY order_id ORDER BY event_at)
+),
+changes AS (
+  SELECT *, lead(event_at) OVER (PARTITION BY order_id ORDER BY event_at) AS valid_to FROM marked WHERE opens = 1
+)
+SELECT order_id, status, amount, city, timezone('UTC', event_at) AS valid_from, timezone('UTC', valid_to) AS valid_to
+FROM changes WHERE op <> 'd'"""

@@ -39,6 +39,36 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, bronze: str, quarantine: str,
+               keys: Sequence[str] = ()) -> DataFrame:
+    """Load headered CSV into a typed bronze table and set aside rows that do not fit the schema.
+
+    ``keys`` are 64-bit columns that exporters may write with a decimal point:
+    ``7.0`` is read as 7, digit by digit, so that large keys stay exact. A row
+    with a fractional or too large key, or with another value that does not
+    parse, goes to ``quarantine`` with a reason and all its columns as text.
+    Returns one row: rows_read, rows_loaded, rows_quarantined.
+    """
+    names = schema.fieldNames()
+    as_read = T.StructType([T.StructField(f.name, T.StringType() if f.name in keys else f.dataType) for f in schema.fields]
+                           + [T.StructField("_malformed", T.StringType())])
+    rows = spark.read.options(**CSV_FORMAT, columnNameOfCorruptRecord="_malformed").schema(as_read).csv(path)
+    whole = {k: F.when(F.col(k).rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.substring_index(k, ".", 1).try_cast("bigint")) for k in keys}
+    reason = F.when(F.col("_malformed").isNotNull(), "malformed_value")
+    for key, value in whole.items():
+        reason = reason.when(F.col(key).isNotNull() & value.isNull(), f"{key}_not_whole")
+    lineage = [F.col("_metadata.file_path").alias("source_file"), F.current_timestamp().alias("ingested_at")]
+    marked = rows.select("*", *lineage, reason.alias("reason"))
+    good = marked.where("reason is null")
+    good.select(*[whole.get(n, F.col(n)).alias(n) for n in names], "source_file", "ingested_at").write.mode("append").parquet(bronze)
+    marked.where("reason is not null").select(*[F.col(n).cast("string").alias(n) for n in names], F.col("_malformed").alias("line"),
+                                              "source_file", "ingested_at", "reason").write.mode("append").parquet(quarantine)
+    count = lambda df, name: df.agg(F.count(F.lit(1)).alias(name), F.lit(1).alias("_one"))
+    read = count(spark.read.options(**CSV_FORMAT).csv(path), "rows_read")
+    loaded, aside = count(spark.read.parquet(bronze), "rows_loaded"), count(spark.read.parquet(quarantine), "rows_quarantined")
+    return read.join(loaded, "_one").join(aside, "_one").drop("_one")
+
+
 def write_jsonl_batches(df: DataFrame, path: str, batch_col: str, mode: str = "overwrite") -> None:
     """One UTF-8 JSON-lines file per batch value, nulls written as explicit nulls.
 
