@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.idfiles import read_token_ids, write_token_ids
 from basketry.llm.langid import fit_languages, identify_language
-from basketry.llm.likelihood import fit_signs, score_likelihood
+from basketry.llm.likelihood import fit_likelihood, score_likelihood
 from basketry.llm.mixing import mix_sources
 from basketry.llm.neartext import near_duplicate_texts
 from basketry.llm.pieces import decode_pieces, encode_pieces, read_vocabulary
@@ -98,7 +98,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """How likely the tokens of every document are, judged by all other documents."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    return score_likelihood(docs, fit_signs(docs)).drop("text")
+    return score_likelihood(docs, fit_likelihood(docs))
 
 
 def with_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:

@@ -1,16 +1,16 @@
 """Score documents by masked pseudo-likelihood.
 
 Every token (a word, a mark, or a character of a script without blanks) is
-hidden in turn and predicted from the two tokens before and the two after it.
-The predictions come from counts over the whole corpus, which grow with it: how
-often each token occurs, and how often each two tokens stand one or two places
-apart. A text's own counts are left out, so that it cannot vouch for itself.
-A trained gate weighs the predictions by how well the neighbours are known;
-tokens that no other text holds are spelled from the corpus's characters.
-
-Counts never meet in one place. Texts are packed into blocks; each block sends
-its distinct codes, cut into ranges, to the tasks that add them up, and gets the
-totals back in the order sent.
+hidden in turn and predicted from the two tokens before and the two after it. A
+small network, trained in numpy inside the partitions, gives the chance of the
+token's class; frequent tokens are classes of their own, all others are grouped
+by last letter and length. The chance of a token within its class comes from
+counts over the whole corpus. Those counts grow with the corpus and stay
+distributed: only the most frequent tokens are sent to all tasks, the rest of a
+document's tokens look up their counts through a join.
+
+Training takes a few rounds. Each document trains the network in one of them, in
+its own partition; between rounds the partitions' weights are averaged.
 """
 
 from __future__ import annotations
@@ -21,40 +21,67 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.storage import stored
-from basketry.llm.text import blocks, mix, utf8
+from basketry.llm.text import blocks, hash_share, mix, utf8
+
+#: Bytes of text handled in one step.
+STEP_TEXT = 4 << 20
+#: Tokens whose counts every task gets (at most 16 bytes each); all others are looked up by a join.
+FREQUENT = 1 << 18
+#: Frequent tokens that the network tells apart in the window and as its answer, and groups of all others.
+SEEN, ANSWERS, GROUPS = 3840, 192, 256
+#: Places in the window, width of the hidden layer, and all classes: the network has about 270,000 weights at any corpus size.
+WINDOW, HIDDEN, CLASSES = (-2, -1, 1, 2), 16, ANSWERS + GROUPS // 4
+#: Share of the documents that have trained when each round ends.
+ROUNDS = (0.1, 0.4, 1.0)
+#: One token in so many is hidden for training.
+HIDE = 4
+#: Tokens per training step, the fewest steps of a partition in a round, and the rate.
+BATCH, LEAST_STEPS, RATE = 2048, 60, 0.1
 
-#: Bytes of text in one block.
-BLOCK_TEXT = 8 << 20
 _POINTS = 0x110000
-_CODE_BITS = 48
 _PLACES = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, dtype=np.uint64))
 #: Scripts written without blanks between words: Thai to Tibetan, Burmese, Khmer, and from the CJK radicals on.
 _UNSPACED = [(0xE00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800), (0x2E80, 0xABFF), (0xF900, 0xFB00), (0x1B000, 0x1B300), (0x20000, 0x40000)]
 
 
-class SignModel(NamedTuple):
-    """The texts it was fitted on, their packed blocks with totals, log chances of characters, all tokens, and the gate."""
+class Tokens(NamedTuple):
+    """Tokens of some texts: a code, a group by last letter and length, and the text of each; characters per text."""
 
-    docs: DataFrame
-    blocks: DataFrame
-    letters: np.ndarray
-    tokens: int
-    gate: np.ndarray
+    codes: np.ndarray
+    groups: np.ndarray
+    owner: np.ndarray
+    lengths: np.ndarray
+
+
+class Network(NamedTuple):
+    """Weights from each place's token to the hidden layer, its bias, and those from there to the classes."""
+
+    inputs: np.ndarray
+    hidden: np.ndarray
+    outputs: np.ndarray
+    bias: np.ndarray
+
+
+class Frequent(NamedTuple):
+    """Codes of the most frequent tokens in ascending order, their rank, and their count."""
 
+    codes: np.ndarray
+    ranks: np.ndarray
+    counts: np.ndarray
 
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers as compressed planes of bytes."""
-    return pa.compress(np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
 
+class LikelihoodModel(NamedTuple):
+    """The texts it was fitted on, counts of all their tokens (code, n), the frequent ones, the logarithm of each class's size, and the network."""
 
-def _unpack(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
-    return np.ascontiguousarray(planes.T).view(np.int64).reshape(-1)
+    docs: DataFrame
+    counts: DataFrame
+    frequent: Frequent
+    sizes: np.ndarray
+    network: Network
 
 
 @functools.cache
@@ -66,14 +93,14 @@ def _in_words() -> np.ndarray:
     return joined
 
 
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased characters, where each token starts in them, the text of each token, and the characters per text.
+def tokens(column: pa.Array) -> Tokens:
+    """The tokens of lower-cased texts.
 
     Single blanks only part tokens; line breaks, tabs and further blanks are tokens.
     """
     texts = [t.lower() for t in column.fill_null("").to_pylist()]
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)
+    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     ends = np.cumsum(lengths)
     edge = np.zeros(len(points) + 1, dtype=bool)
     edge[ends - lengths] = True
@@ -84,211 +111,227 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     first[1:] &= ~(blank[1:] & ~(blank[:-1] & ~edge[1:-1]))
     first[:1] &= ~blank[:1]
     starts = np.flatnonzero(first)
-    return points, starts, np.searchsorted(ends, starts, side="right"), lengths
-
-
-def _summed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, starts) if len(starts) else values[:0]
-
-
-def _apart(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which blanks only part tokens."""
-    apart = points == 32
-    apart[starts] = False
-    return apart
-
-
-def _codes(points: np.ndarray, starts: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Codes of all tokens, then of all pairs one and two places apart; and the first token of each pair."""
-    place = np.arange(len(points))
-    place -= np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(points)]])))
+    if not len(starts):
+        none = np.zeros(0, np.int64)
+        return Tokens(none, none, none, lengths)
+    apart = blank & ~first
+    size = np.diff(np.append(starts, len(points)))
+    place = np.arange(len(points)) - np.repeat(np.append(0, starts), np.append(starts[0], size))
     values = (points.astype(np.uint64) + np.uint64(1)) * _PLACES[place & 0xFFFF]
-    values[_apart(points, starts)] = 0
-    token = mix(_summed(values, starts))
-    codes, firsts = [token], []
-    for gap in (1, 2):
-        at = np.flatnonzero(owner[gap:] == owner[:-gap])
-        firsts.append(at)
-        codes.append(mix(token[at] * np.uint64(2 * gap + 1) + (token[at + gap] >> np.uint64(7)) * _PLACES[gap]))
-    return (np.concatenate(codes) >> np.uint64(64 - _CODE_BITS)).astype(np.int64), firsts
-
-
-def _packed(docs: DataFrame, text: str) -> DataFrame:
-    """Blocks of whole rows, each with its number and how often it holds each character (-1: tokens)."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(batch.schema.names.index(text))
-            for at, to in blocks(utf8(column)[1], BLOCK_TEXT):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(batch.slice(at, to - at))
-                points, starts, _, _ = _tokens(column.slice(at, to - at))
-                counts = np.bincount(points, minlength=1)
-                found = np.flatnonzero(counts)
-                letters = pa.MapArray.from_arrays([0, len(found) + 1], pa.array(np.append(found, -1), pa.int32()), pa.array(np.append(counts[found], len(starts)), pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary()), letters], ["rows", "letters"])
-
-    packed = docs.mapInArrow(pack, "rows binary, letters map<int, bigint>")
-    return stored(packed.withColumn("block", F.monotonically_increasing_id()))
-
-
-def _unpacked(rows: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
-
-
-def _with_totals(asking: DataFrame, corpus: DataFrame, text: str) -> DataFrame:
-    """Add to each asking block how often the corpus holds each of its distinct codes."""
-    ranges = max(1, corpus.count())
-    edges = np.linspace(0, 1 << _CODE_BITS, ranges + 1).astype(np.int64)
-
-    def send(counted: bool):
-        def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, rows in zip(batch.column(0), batch.column(1)):
-                    docs = _unpacked(rows)
-                    points, starts, owner, _ = _tokens(docs.column(docs.schema.names.index(text)))
-                    codes = np.sort(_codes(points, starts, owner)[0])
-                    new = np.flatnonzero(np.diff(codes, prepend=-1))
-                    codes, counts = codes[new], np.diff(np.append(new, len(codes))) * counted
-                    cuts = np.searchsorted(codes, edges)
-                    parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-                    columns = [[block.as_py()] * len(parts), [k for k, _, _ in parts], [b - a for _, a, b in parts]]
-                    packs = [[_pack(np.diff(codes[a:b], prepend=0)) for _, a, b in parts], [_pack(counts[a:b]) for _, a, b in parts]]
-                    types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns + packs, types)], ["block", "range", "n", "codes", "counts"])
-
-        return sent
-
-    def add(part: pa.Table) -> pa.Table:
-        sizes = part["n"].to_pylist()
-        codes = np.concatenate([np.cumsum(_unpack(c, n)) for c, n in zip(part["codes"].to_pylist(), sizes)])
-        counts = np.concatenate([_unpack(c, n) for c, n in zip(part["counts"].to_pylist(), sizes)])
-        order = np.argsort(codes, kind="stable")
-        new = np.diff(codes[order], prepend=-1) != 0
-        sums = np.add.reduceat(counts[order], np.flatnonzero(new))
-        totals = np.empty_like(counts)
-        totals[order] = sums[np.cumsum(new) - 1]
-        back = [_pack(t) for t in np.split(totals, np.cumsum(sizes)[:-1])]
-        return pa.table({"block": part["block"], "range": part["range"], "n": part["n"], "totals": pa.array(back, pa.binary())}).filter(pc.is_valid(part["block"]))
-
-    shape = "block bigint, range int, n bigint, codes binary, counts binary"
-    sent = asking.select("block", "rows").mapInArrow(send(asking is corpus), shape)
-    if asking is not corpus:
-        known = corpus.select("block", "rows").mapInArrow(send(True), shape)
-        sent = sent.unionByName(known.withColumn("block", F.lit(None).cast("long")))
-    totals = sent.groupBy("range").applyInArrow(add, "block bigint, range int, n bigint, totals binary")
-    lists = totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "n", "totals"))).alias("totals"))
-    return stored(asking.select("block", "rows").join(lists, "block", "left"))
-
-
-def _predictions(column: pa.Array, totals: list[dict] | None, letters: np.ndarray, tokens: int, own: bool) -> tuple[np.ndarray, ...]:
-    """For every token: log chance by spelling, chances by frequency and by each neighbour, and how well those are known.
-
-    Also the text of each token and the characters per text.
-    """
-    points, starts, owner, lengths = _tokens(column)
-    codes, firsts = _codes(points, starts, owner)
-    n = len(starts)
-    order = np.argsort(codes, kind="stable")
-    new = np.diff(codes[order], prepend=-1) != 0
-    others = np.concatenate([_unpack(t["totals"], t["n"]) for t in totals or []] or [np.zeros(0, np.int64)])[np.cumsum(new) - 1]
-    if own:  # equal codes are in order of their texts
-        texts = np.concatenate([owner, *[owner[at] for at in firsts]])[order]
-        runs = np.flatnonzero(new | (np.diff(texts, prepend=-1) != 0))
-        sizes = np.diff(np.append(runs, len(order)))
-        others = others - np.repeat(sizes, sizes)
-    counts = np.empty(len(codes), dtype=np.float32)
-    counts[order] = others
-    single, pairs = counts[:n], np.split(counts[n:], [len(firsts[0])])
-    chances, known = np.zeros((n, 6), np.float32), np.zeros((n, 5), np.float32)
-    spelled = _summed(np.where(_apart(points, starts), 0, letters[points]), starts) + letters[-1]
-    chances[:, 0] = np.exp(np.maximum(spelled, -80))
-    chances[:, 1] = single / np.maximum(1, tokens - own * np.bincount(owner, minlength=len(lengths))[owner])
-    known[:, 0] = 1
-    sure = np.log1p(single) / 10
-    for gap, (at, both) in enumerate(zip(firsts, pairs), start=1):
-        chances[at + gap, 2 * gap] = both / np.maximum(1, single[at])
-        chances[at, 2 * gap + 1] = both / np.maximum(1, single[at + gap])
-        known[at + gap, 2 * gap - 1], known[at, 2 * gap] = sure[at], sure[at + gap]
-    return spelled, chances, known, owner, lengths
-
-
-def _shares(known: np.ndarray, gate: np.ndarray) -> np.ndarray:
-    scores = np.exp(known @ gate)
-    return scores / scores.sum(axis=1, keepdims=True)
-
-
-def _trained(chances: np.ndarray, known: np.ndarray, steps: int, rate: float) -> np.ndarray:
-    """A gate fitted to all tokens of a block, in at least ``steps`` steps."""
-    gate = np.zeros((known.shape[1], chances.shape[1]), np.float32)
-    parts = len(chances) // 32768 + 1
-    for step in range(-(-steps // parts) * parts):
-        rows = slice(step % parts, None, parts)
-        shares = _shares(known[rows], gate)
-        likely = shares * chances[rows]
-        likely /= likely.sum(axis=1, keepdims=True)
-        gate += rate * known[rows].T @ (likely - shares) / len(shares)
-    return gate
-
-
-def fit_signs(docs: DataFrame, text: str = "text", steps: int = 100, rate: float = 2.0) -> SignModel:
-    """Count all tokens and pairs of the corpus and train the gate.
-
-    Every block trains a gate on all its tokens; their mean, weighted by tokens, is the model's.
-    """
-    packed = _packed(docs, text)
-    rows = packed.select(F.explode("letters").alias("point", "n")).groupBy("point").agg(F.sum("n").alias("n")).collect()
-    counts = np.ones(_POINTS + 1)
-    for row in rows:
-        counts[row["point"]] += row["n"]
-    letters, tokens = np.log(counts / counts.sum()).astype(np.float32), int(counts[-1]) - 1
-    asked = _with_totals(packed, packed, text)
-    shared = docs.sparkSession.sparkContext.broadcast(letters)
+    values[apart] = 0
+    codes = mix(np.add.reduceat(values, starts)).view(np.int64)
+    last = starts + size - 1
+    size = size - apart[last]
+    letter = points[np.maximum(last - apart[last], starts)].astype(np.int64)
+    groups = (letter * 5 + np.minimum(size, 12) // 3) * 40503 % 65521 % GROUPS
+    return Tokens(codes, groups, np.searchsorted(ends, starts, side="right"), lengths)
+
+
+def _steps(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    for batch in batches:
+        column = batch.column(batch.schema.names.index(text))
+        for at, to in blocks(utf8(column)[1], STEP_TEXT):
+            yield batch.slice(at, to - at), tokens(column.slice(at, to - at))
+
+
+def _ranked(found: Tokens, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
+    """Rank of each token among the frequent ones (-1: not one of them), and its count."""
+    if not len(frequent.codes):
+        return np.full(len(found.codes), -1), np.zeros(len(found.codes), np.int64)
+    at = np.minimum(np.searchsorted(frequent.codes, found.codes), len(frequent.codes) - 1)
+    known = frequent.codes[at] == found.codes
+    return np.where(known, frequent.ranks[at], -1), np.where(known, frequent.counts[at], 0)
+
+
+def repeats(found: Tokens) -> np.ndarray:
+    """How often the text of each token holds it."""
+    keys = mix(found.codes.view(np.uint64) + found.owner.astype(np.uint64) * _PLACES[0])
+    order = np.argsort(keys)
+    new = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(keys) else order
+    counts = np.diff(np.append(new, len(keys)))
+    times = np.empty(len(keys), np.int64)
+    times[order] = np.repeat(counts, counts)
+    return times
+
+
+def _class(rank: np.ndarray, group: np.ndarray) -> np.ndarray:
+    return np.where((rank >= 0) & (rank < ANSWERS), rank, ANSWERS + group // 4)
+
+
+def windows(found: Tokens, rank: np.ndarray) -> np.ndarray:
+    """What the network sees around each token: one row per token, one column per place; 0 is beyond the text."""
+    seen = 1 + np.where((rank >= 0) & (rank < SEEN), rank, SEEN + found.groups)
+    around = np.zeros((len(seen), len(WINDOW)), np.int16)
+    for column, gap in enumerate(WINDOW):
+        a, b = max(0, -gap), len(seen) - max(0, gap)
+        if a < b:
+            same = found.owner[a:b] == found.owner[a + gap : b + gap]
+            around[a:b, column] = seen[a + gap : b + gap] * same
+    return around
+
+
+def _hidden(network: Network, around: np.ndarray) -> np.ndarray:
+    return np.tanh(sum(table[column] for table, column in zip(network.inputs, around.T)) + network.hidden)
+
+
+def class_chances(network: Network, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Logarithm of the chance of each token's class, given its window."""
+    out = np.empty(len(classes), np.float32)
+    for a in range(0, len(classes), BATCH):
+        scores = _hidden(network, around[a : a + BATCH]) @ network.outputs + network.bias
+        own = scores[np.arange(len(scores)), classes[a : a + BATCH]]
+        top = scores.max(axis=1, keepdims=True)
+        out[a : a + BATCH] = own - top[:, 0] - np.log(np.exp(scores - top).sum(axis=1))
+    return out
+
+
+class Trainer:
+    """Trains a copy of a network in small steps whose rate falls with what a weight has moved (Adagrad)."""
+
+    def __init__(self, network: Network):
+        self.network = Network(*[w.copy() for w in network])
+        self.moved = [np.full_like(w, 1e-6) for w in network]
+
+    def _move(self, k: int, change: np.ndarray, at=...) -> None:
+        moved = self.moved[k][at] + change**2
+        self.moved[k][at] = moved
+        self.network[k][at] -= RATE * change / np.sqrt(moved)
+
+    def step(self, around: np.ndarray, classes: np.ndarray) -> None:
+        n, net = len(classes), self.network
+        hidden = _hidden(net, around)
+        chances = hidden @ net.outputs + net.bias
+        chances -= chances.max(axis=1, keepdims=True)
+        np.exp(chances, out=chances)
+        chances /= chances.sum(axis=1, keepdims=True)
+        chances[np.arange(n), classes] -= 1
+        chances /= n
+        back = (chances @ net.outputs.T) * (1 - hidden**2)
+        self._move(2, hidden.T @ chances)
+        self._move(3, chances.sum(axis=0))
+        self._move(1, back.sum(axis=0))
+        for place, column in enumerate(around.T):
+            order = np.argsort(column, kind="stable")
+            ids = column[order]
+            new = np.flatnonzero(np.diff(ids, prepend=-1))
+            self._move(0, np.add.reduceat(back[order], new), (place, ids[new]))
+
+
+def _new_network(shares: np.ndarray) -> Network:
+    """A network that answers with the shares of the classes, whatever it sees."""
+    pick = np.random.default_rng(0)
+    inputs = pick.normal(scale=0.1, size=(len(WINDOW), 1 + SEEN + GROUPS, HIDDEN)).astype(np.float32)
+    outputs = pick.normal(scale=0.1, size=(HIDDEN, CLASSES)).astype(np.float32)
+    return Network(inputs, np.zeros(HIDDEN, np.float32), outputs, np.log(shares).astype(np.float32))
+
+
+def _averaged(docs: DataFrame, text: str, network: Network, frequent: Frequent) -> Network:
+    """Train the network on each partition's documents and average the results, weighted by tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast((network, frequent))
+    shapes = [w.shape for w in network]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(30), 0
+        start, known = shared.value
+        trainer, n, examples = Trainer(start), 0, []
+        for _, found in _steps(batches, text):
+            rank, _ = _ranked(found, known)
+            hide = slice(len(found.codes) % HIDE, None, HIDE)
+            around, classes = windows(found, rank)[hide], _class(rank, found.groups)[hide]
+            n += len(classes)
+            examples = [*(examples if n < LEAST_STEPS * BATCH else []), (around, classes)]
+            for a in range(0, len(classes), BATCH):
+                trainer.step(around[a : a + BATCH], classes[a : a + BATCH])
+        if 0 < n < LEAST_STEPS * BATCH:  # few tokens are seen several times
+            around, classes = (np.concatenate(x) for x in zip(*examples))
+            parts = -(-n // BATCH)
+            for k in range(LEAST_STEPS - parts):
+                trainer.step(around[k % parts :: parts], classes[k % parts :: parts])
+        if n:
+            weights = np.concatenate([w.ravel() for w in trainer.network]).astype(np.float64) * n
+            yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([float(n)])], ["weights", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = 0, 0.0
         for batch in batches:
-            for rows, totals in zip(batch.column(0), batch.column(1)):
-                block = _unpacked(rows)
-                _, chances, known, _, _ = _predictions(block.column(block.schema.names.index(text)), totals.as_py(), shared.value, tokens, True)
-                if len(chances):
-                    total += len(chances) * _trained(chances, known, steps, rate).reshape(-1)
-                    n += len(chances)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()]), pa.array([n])], ["gate", "n"])
-
-    gates = asked.select("rows", "totals").mapInArrow(train, "gate array<double>, n bigint").collect()
-    gate = sum((np.array(r["gate"]) for r in gates), np.zeros(30)) / max(1, sum(r["n"] for r in gates))
-    return SignModel(docs, asked, letters, tokens, gate.reshape(5, 6).astype(np.float32))
-
-
-def score_likelihood(docs: DataFrame, model: SignModel, text: str = "text") -> DataFrame:
-    """Add ``n_signs`` (characters), ``n_tokens``, ``log_likelihood`` (summed over all tokens) and ``mean_log_likelihood`` (per token).
+            for weights, size in zip(batch.column(0), batch.column(1)):
+                total, n = total + np.frombuffer(weights.as_buffer(), np.float64), n + size.as_py()
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([n])], ["weights", "n"])
+
+    shape = "weights binary, n double"
+    trained = stored(docs.select(text).mapInArrow(train, shape))
+    # Partial sums first: the driver gets the square root of as many weights as there were partitions.
+    sums = trained.repartition(max(1, int(trained.count() ** 0.5))).mapInArrow(add, shape).collect()
+    if not sums:
+        return network
+    mean = sum(np.frombuffer(r["weights"], np.float64) for r in sums) / sum(r["n"] for r in sums)
+    cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
+    return Network(*[w.reshape(s).astype(np.float32) for w, s in zip(np.split(mean, cuts), shapes)])
+
+
+def fit_likelihood(docs: DataFrame, text: str = "text") -> LikelihoodModel:
+    """Count the tokens of all documents and train the network on them.
+
+    Null and empty texts add nothing. Copies of a text count each, so they make each other likelier.
+    """
 
-    For the DataFrame that the model was fitted on, each text is judged by all
-    others. Texts without tokens, such as null and empty ones, have the sum 0
-    and a null mean. Columns of these names are replaced; all others stay.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in _steps(batches, text):
+            codes, at, n = np.unique(found.codes, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(found.groups[at]), pa.array(n)], ["code", "group", "n"])
+
+    counted = docs.select(text).mapInArrow(count, "code bigint, group bigint, n bigint")
+    counts = stored(counted.groupBy("code").agg(F.first("group").alias("group"), F.sum("n").alias("n")))
+    top = counts.orderBy(F.desc("n"), "code").limit(FREQUENT).toPandas()
+    order = np.argsort(top["code"].to_numpy(np.int64))
+    frequent = Frequent(top["code"].to_numpy(np.int64)[order], order.astype(np.int32), top["n"].to_numpy(np.int64)[order])
+    # Each class's tokens, counted once more than they occur, and one place for all that never did.
+    sizes = np.ones(CLASSES)
+    for row in counts.groupBy("group").agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        sizes[ANSWERS + row["group"] // 4] += row["n"]
+    own = top.iloc[:ANSWERS]
+    np.subtract.at(sizes, ANSWERS + own["group"].to_numpy(int) // 4, own["n"].to_numpy(float) + 1)
+    sizes[: len(own)] = own["n"].to_numpy(float) + 1
+    network, before = _new_network(sizes / sizes.sum()), 0.0
+    share = hash_share(F.col(text), "rounds")
+    for until in ROUNDS:
+        network = _averaged(docs.filter((share >= before) & (share < until)), text, network, frequent)
+        before = until
+    return LikelihoodModel(docs, counts.select("code", "n"), frequent, np.log(sizes), network)
+
+
+def score_likelihood(docs: DataFrame, model: LikelihoodModel, text: str = "text") -> DataFrame:
+    """Replace the text by ``n_signs`` (characters), ``n_tokens``, ``log_likelihood`` (summed over all tokens) and ``mean_log_likelihood`` (per token).
+
+    For the DataFrame that the model was fitted on, a text's own tokens are left
+    out of the counts, so that it cannot vouch for itself. Texts without tokens,
+    such as null and empty ones, have the sum 0 and a null mean. Columns of these names are replaced; all others stay. Tokens that the
+    corpus does not hold share one place in their class.
     """
-    own = docs is model.docs
-    asked = model.blocks if own else _with_totals(_packed(docs, text), model.blocks, text)
-    shared = docs.sparkSession.sparkContext.broadcast((model.letters, model.gate))
-    tokens, names = model.tokens, ["n_signs", "n_tokens", "log_likelihood"]
-    kept = docs.drop(*names, "mean_log_likelihood")
-    columns = kept.columns
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.sizes, model.network))
+    added = {"n_signs": "bigint", "n_tokens": "bigint", "log_likelihood": "double", "_rare": "array<struct<code: bigint, times: bigint>>"}
+    kept = [f for f in docs.schema if f.name not in {text, *added, "mean_log_likelihood"}]
+    columns, own = [f.name for f in kept], docs is model.docs
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters, gate = shared.value
-        for batch in batches:
-            for rows, totals in zip(batch.column(0), batch.column(1)):
-                block = _unpacked(rows)
-                spelled, chances, known, owner, lengths = _predictions(block.column(block.schema.names.index(text)), totals.as_py(), letters, tokens, own)
-                shares = _shares(known, gate)
-                with np.errstate(divide="ignore"):
-                    seen = np.log((shares[:, 1:] * chances[:, 1:]).sum(axis=1, dtype=np.float64))
-                logs = np.logaddexp(seen, np.log(shares[:, 0]) + spelled)
-                added = [lengths, np.bincount(owner, minlength=len(lengths)), np.bincount(owner, weights=logs, minlength=len(lengths))]
-                yield pa.RecordBatch.from_arrays([*block.select(columns).columns, *map(pa.array, added)], [*columns, *names])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    scored = asked.select("rows", "totals").mapInArrow(score, f"{schema}, n_signs bigint, n_tokens bigint, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
+        frequent, sizes, network = shared.value
+        for batch, found in _steps(batches, text):
+            n = len(found.lengths)
+            (rank, counts), times = _ranked(found, frequent), repeats(found)
+            classes = _class(rank, found.groups)
+            rare = rank < 0
+            chances = class_chances(network, windows(found, rank), classes) - sizes[classes]
+            chances += np.where(rare, 0, np.log1p(counts - own * np.where(rare, 0, times)))
+            ends = np.append(0, np.cumsum(np.bincount(found.owner[rare], minlength=n)))
+            looked_up = pa.StructArray.from_arrays([found.codes[rare], times[rare]], ["code", "times"])
+            new = [found.lengths, np.bincount(found.owner, minlength=n), np.bincount(found.owner, weights=chances, minlength=n),
+                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), looked_up)]
+            yield pa.RecordBatch.from_arrays([*batch.select(columns).columns, *[x if isinstance(x, pa.Array) else pa.array(x) for x in new]], [*columns, *added])
+
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{k} {v}" for k, v in added.items()])
+    scored = stored(docs.select(*columns, text).mapInArrow(score, schema).withColumn("_row", F.monotonically_increasing_id()))
+    rare = scored.select("_row", F.inline("_rare")).join(model.counts, "code", "left")
+    others = F.coalesce("n", F.lit(0)) - (F.col("times") if own else F.lit(0))
+    rare = rare.groupBy("_row").agg(F.sum(F.log1p(others)).alias("_logs"))
+    whole = scored.join(rare, "_row", "left").withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce("_logs", F.lit(0.0)))
+    return whole.drop("_row", "_rare", "_logs").withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
