@@ -9,6 +9,7 @@ blocks, and only sums and a spanning set of links leave a block.
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -77,13 +78,28 @@ def fit_grid(sample: np.ndarray, words: int, least: float, recall: float, rounds
 
 
 def nearest_cells(units: np.ndarray, grid: Grid) -> list[list[int]]:
-    """The cells that each vector visits, the nearest first; its own leads."""
-    first, second = (_bounds(half, book) for half, book in zip(_halves(units), grid.words))
-    visits = []
-    for a, b in zip(first, second):
-        rows, columns = np.nonzero(a[:, None] + b <= grid.reach)
-        order = np.argsort(a[rows] + b[columns], kind="stable")
-        visits.append((rows[order] * len(b) + columns[order]).tolist())
+    """The cells that each vector visits, the nearest first; its own leads.
+
+    Each half's code words are put in order of their bounds. The pairs are then
+    taken from a queue by the sum of both (the multi-sequence way): a pair joins
+    the queue when the pairs before it in both orders were taken, so only the
+    cells visited and their neighbours are ever looked at.
+    """
+    bounds = [_bounds(half, book) for half, book in zip(_halves(units), grid.words)]
+    orders = [b.argsort(axis=1, kind="stable") for b in bounds]
+    first, second = (np.take_along_axis(b, o, axis=1).tolist() for b, o in zip(bounds, orders))
+    width, visits = len(grid.words[1]), []
+    for a, b, rows, columns in zip(first, second, *orders):
+        queue, taken, cells = [(a[0] + b[0], 0, 0)], [0] * (len(a) + 1), []  # taken[i]: pairs taken of row i
+        while queue and queue[0][0] <= grid.reach:
+            _, i, j = heappop(queue)
+            cells.append(int(rows[i]) * width + int(columns[j]))
+            taken[i] = j + 1
+            if i + 1 < len(a) and taken[i + 1] == j:
+                heappush(queue, (a[i + 1] + b[j], i + 1, j))
+            if j + 1 < len(b) and (i == 0 or taken[i - 1] > j + 1):
+                heappush(queue, (a[i] + b[j + 1], i, j + 1))
+        visits.append(cells)
     return visits
 
 
@@ -120,42 +136,49 @@ def near_duplicate_vectors(
 
     Returns key, n_links (other vectors linked directly) and component_id (the
     smallest key that links lead to, its own included). Equal vectors are
-    compared once and counted each. Vectors that are null, zero, hold null or
-    non-finite numbers, or differ in length from most others link with nothing.
-    The codebooks are fitted on about ``sample_rows`` vectors; all are indexed.
+    compared once and counted each. Vectors that are null, zero, or hold null or
+    non-finite numbers link with nothing. Only vectors of equal length are
+    compared; each length has a grid of its own, whose codebooks are fitted on
+    about ``sample_rows`` vectors. All vectors are indexed.
     """
     coded = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # false for null and NaN
-    usable = finite & F.exists("vector", lambda x: x != 0)
-    coded = coded.withColumn("size", F.when(F.coalesce(usable, F.lit(False)), F.size("vector")))
-    common = coded.filter("size is not null").groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    if common is None:
+    usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    coded = coded.withColumns({"code": F.when(usable, F.xxhash64("vector")), "more": F.xxhash64(F.lit(1), "vector")})
+    reps = stored(coded.filter("code is not null").groupBy("code", "more").agg(
+        F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector")).withColumn("size", F.size("vector")))
+    rows = {r["size"]: r["count"] for r in reps.groupBy("size").count().collect()}  # one row per vector length
+    if not rows:
         return vectors.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).cast("long").alias("component_id"))
-    coded = coded.withColumns({"code": F.when(F.col("size") == common["size"], F.xxhash64("vector")), "more": F.xxhash64(F.lit(1), "vector")})
-    reps = coded.filter("code is not null").groupBy("code", "more").agg(
-        F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    reps = stored(reps)
-    rows = reps.count()
-    sample = reps.filter(hash_share("rep", "codebooks") < sample_rows / rows).select("rep", "vector").orderBy("rep").collect() or reps.select("rep", "vector").take(1)
-    grid = fit_grid(_unit(np.array([r["vector"] for r in sample])), int(np.clip((rows / cell_rows) ** 0.5, 1, 128)), least, recall)
+    share = F.create_map(*[F.lit(x) for size, n in rows.items() for x in (size, sample_rows / n)])
+    sample: dict[int, list] = {size: [] for size in rows}
+    for row in reps.filter(hash_share("rep", "codebooks") < share[F.col("size")]).select("rep", "size", "vector").orderBy("rep").toLocalIterator():
+        sample[row["size"]].append(row["vector"])
+    words = lambda size: int(np.clip((rows[size] / cell_rows) ** 0.5, 1, max(1, len(sample[size]) // 8)))
+    grids = {size: fit_grid(_unit(np.array(found)), words(size), least, recall) for size, found in sample.items()}
 
     @F.pandas_udf("array<int>")
     def visits(column: pd.Series) -> pd.Series:
-        return pd.Series(nearest_cells(_unit(np.stack(column.to_numpy()).astype(np.float64)), grid))
-
-    placed = stored(reps.select("rep", "copies", "vector", visits("vector").alias("cells")))
-    cell = F.col("cells")[0].alias("cell")
-    homes, guests = placed.select(cell), placed.select(F.explode("cells").alias("cell"))
-    parts = lambda frame, name: frame.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    blocks = stored(parts(homes, "stored_parts").join(parts(guests, "asking_parts"), "cell"))  # one row per cell of the grid
+        cells, sizes = pd.Series([None] * len(column), dtype=object), column.map(len).to_numpy()
+        for size in np.unique(sizes):
+            at = np.flatnonzero(sizes == size)
+            for k, found in zip(at, nearest_cells(_unit(np.stack(column.to_numpy()[at]).astype(np.float64)), grids[int(size)])):
+                cells.iat[k] = found
+        return cells
+
+    placed = stored(reps.select("rep", "copies", "size", "vector", visits("vector").alias("cells")))
+    place = ["size", "cell"]
+    homes, guests = placed.select("size", F.col("cells")[0].alias("cell")), placed.select("size", F.explode("cells").alias("cell"))
+    parts = lambda frame, name: frame.groupBy(place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    blocks = stored(parts(homes, "stored_parts").join(parts(guests, "asking_parts"), place))  # one row per cell of a grid
     own = lambda n, seed: F.floor(hash_share("rep", seed) * F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["rep", "copies", "vector", "cell"]
-    kept = placed.select("rep", "copies", "vector", cell).join(F.broadcast(blocks), "cell")
+    columns = ["rep", "copies", "vector", *place]
+    kept = placed.select("rep", "copies", "vector", "size", F.col("cells")[0].alias("cell")).join(F.broadcast(blocks), place)
     kept = kept.select(*columns, F.lit(False).alias("asks"), own("stored_parts", "stored").alias("i"), every("asking_parts").alias("j"))
-    asking = placed.select("rep", "copies", "vector", F.explode("cells").alias("cell")).join(F.broadcast(blocks), "cell")
+    asking = placed.select("rep", "copies", "vector", "size", F.explode("cells").alias("cell")).join(F.broadcast(blocks), place)
     asking = asking.select(*columns, F.lit(True).alias("asks"), every("stored_parts").alias("i"), own("asking_parts", "asking").alias("j"))
-    found = stored(kept.union(asking).groupBy("cell", "i", "j").applyInPandas(_compare(least), "rep bigint, n bigint, root bigint"))
+    found = stored(kept.union(asking).groupBy(*place, "i", "j").applyInPandas(_compare(least), "rep bigint, n bigint, root bigint"))
     counts = found.groupBy("rep").agg(F.sum("n").alias("n"))
     groups = components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     known = reps.select("code", "more", "rep", "copies").join(counts, "rep", "left").join(groups.withColumnRenamed("node", "rep"), "rep", "left")

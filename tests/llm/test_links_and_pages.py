@@ -43,3 +43,18 @@ def test_longest_url_rule_wins(spark):
         host = host.lower()
         fits = [(len(h + p), len(h), v == "block", h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
         assert found[i] == (host, path, *(max(fits)[3:] if fits else (None, "allow")))
+
+
+def test_links_of_two_lengths_over_many_cells(spark):
+    pick = np.random.default_rng(11)
+    rows, expected = [], {}
+    for first, size in ((0, 16), (5000, 9)):
+        base = pick.normal(size=(500, size))
+        near = base[:300] + pick.normal(size=(300, size)) * 0.2 * pick.random((300, 1))
+        vectors = np.concatenate([base, near, base[:10]])
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        linked = units @ units.T >= 0.95
+        rows += [(first + i, v.tolist()) for i, v in enumerate(vectors)]
+        expected |= {first + i: int(n) - 1 for i, n in enumerate(linked.sum(axis=1))}
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cell_rows=8).collect()
+    assert {r["vec_id"]: r["n_links"] for r in got} == expected and sum(expected.values()) > 600
