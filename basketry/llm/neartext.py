@@ -28,14 +28,18 @@ from basketry.llm.components import components
 from basketry.llm.storage import stored
 from basketry.llm.text import blocks, mix, utf8, word_codes
 
-#: Registers come in BANDS bands of ROWS; texts of similarity 0.85 miss each other in all bands once in 100,000 times.
-BANDS, ROWS = 20, 5
+#: Registers in a band, and how often a pair at the least similarity may miss each other in all bands.
+ROWS, MISSES = 5, 1e-5
 #: Base of the exponential scale and rate of the hashes.
 BASE, RATE = 1.001, 20.0
 
-_random = np.random.default_rng(7)
-_FACTORS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES = _random.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = np.random.default_rng(6).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def factors(percent: int) -> np.ndarray:
+    """One hash factor per register, for as many bands as texts of this similarity need to meet."""
+    bands = int(np.ceil(np.log(MISSES) / np.log1p(-min(percent / 100, 0.999) ** ROWS)))
+    return np.random.default_rng(7).integers(0, 2**63, bands * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -57,10 +61,10 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.
         yield np.concatenate(sets), np.cumsum([0, *map(len, sets)])
 
 
-def sketch(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def sketch(codes: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """One row of registers for each non-empty set."""
-    lowest = np.empty((len(starts) - 1, len(_FACTORS)), np.uint64)
-    for k, factor in enumerate(_FACTORS):
+    lowest = np.empty((len(starts) - 1, len(hashes)), np.uint64)
+    for k, factor in enumerate(hashes):
         lowest[:, k] = np.minimum.reduceat(codes * factor, starts[:-1])
     exponential = -np.log1p(-(lowest.astype(np.float64) + 1) / 2.0**64.001) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 65535).astype(np.uint16)
@@ -79,7 +83,10 @@ def likely_similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, ot
     return tried[np.arange(len(u)), likelihood.argmax(axis=1)]
 
 
-def _sketch_batches(width: int):
+def _sketch_batches(width: int, percent: int):
+    hashes = factors(percent)
+    salts = np.arange(len(hashes) // ROWS, dtype=np.uint64) * _PLACES[ROWS]
+
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -89,9 +96,9 @@ def _sketch_batches(width: int):
                 bands, registers = [[]] * len(sizes), [b""] * len(sizes)
                 sums = np.zeros((2, len(sizes)), np.int64)
                 if len(full):
-                    found = sketch(codes, np.append(starts[full], len(codes)))
-                    parts = found.reshape(len(full), BANDS, ROWS).astype(np.uint64)
-                    keys = mix((parts * _PLACES[:ROWS]).sum(axis=2) + _PLACES[None, ROWS : ROWS + BANDS]).view(np.int64)
+                    found = sketch(codes, np.append(starts[full], len(codes)), hashes)
+                    parts = found.reshape(len(full), -1, ROWS).astype(np.uint64)
+                    keys = mix((parts * _PLACES[:ROWS]).sum(axis=2) + salts).view(np.int64)
                     sums[:, full] = [np.add.reduceat(x, starts[full]).view(np.int64) for x in (codes, mix(codes + np.uint64(1)))]
                     for row, own, register in zip(full.tolist(), keys, found):
                         bands[row], registers[row] = own, register.tobytes()
@@ -125,7 +132,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent:
     """Those of the pairs (a, b) whose full sets are similar enough."""
     for end in "ab":
         pairs = pairs.join(sketches.select(F.col("rep").alias(end), F.col("n").alias(f"n_{end}"), F.col("registers").alias(f"registers_{end}")), end)
-    slack = 6 * (0.25 / len(_FACTORS)) ** 0.5  # six standard errors at least
+    slack = 6 * (0.25 / len(factors(percent))) ** 0.5  # six standard errors at least
     likely = pairs.filter(_estimate("registers_a", "registers_b", "n_a", "n_b") >= percent / 100 - slack).select("a", "b", "n_a", "n_b")
     for end in "ab":
         likely = likely.join(sets.select(F.col("rep").alias(end), F.col("shingles").alias(f"set_{end}")), end)
@@ -161,7 +168,7 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     and should be unique.
     """
     sketched = stored(docs.select(key, text).mapInArrow(
-        _sketch_batches(width), "id bigint, n bigint, code bigint, more bigint, bands array<bigint>, registers binary"))
+        _sketch_batches(width, percent), "id bigint, n bigint, code bigint, more bigint, bands array<bigint>, registers binary"))
     reps = stored(sketched.filter("n > 0").groupBy("code", "more").agg(
         F.min("id").alias("rep"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("registers").alias("registers")))
     spread = reps.select("rep", "n", F.explode("bands").alias("band"))
