@@ -15,6 +15,7 @@ from basketry.llm.langid import fit_languages, identify_language
 from basketry.llm.mixing import mix_sources
 from basketry.llm.neartext import near_duplicate_texts
 from basketry.llm.secrets import find_secrets, redact
+from basketry.llm.storage import stored
 from basketry.session import run_dir
 
 
@@ -26,10 +27,19 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return identify_language(lettered, model).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a whole number for each row: its doc_id, or a new number where any doc_id is null or repeated."""
+    unclear = docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))  # stored, as a second read may number rows anew
+
+
 def first_of_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    groups = near_duplicate_texts(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near-duplicates, repeated rows included."""
+    keyed = with_row_key(docs)
+    first = near_duplicate_texts(keyed, key="row_key").filter("row_key = component_id").select("row_key")
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,8 +50,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that every source has its share of the words."""
-    copies = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    keyed = with_row_key(docs)
+    rows = keyed.select(F.col("row_key").alias("doc_id"), "text", "source")
+    copies = mix_sources(rows).filter("copies > 0").select(F.col("doc_id").alias("row_key"), "copies")
+    repeated = keyed.join(copies, "row_key").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
     return repeated.select(docs.columns)
 
 
