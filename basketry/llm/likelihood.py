@@ -42,6 +42,9 @@ HIDE = 4
 #: Tokens per training step, the fewest steps of a partition in a round, and the rate.
 BATCH, LEAST_STEPS, RATE = 2048, 60, 0.1
 
+#: Networks that one task, or the driver in the end, averages.
+MERGED = 16
+
 _POINTS = 0x110000
 _PLACES = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, dtype=np.uint64))
 #: Scripts written without blanks between words: Thai to Tibetan, Burmese, Khmer, and from the CJK radicals on.
@@ -259,9 +262,12 @@ def _averaged(docs: DataFrame, text: str, network: Network, frequent: Frequent)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([n])], ["weights", "n"])
 
     shape = "weights binary, n double"
-    trained = stored(docs.select(text).mapInArrow(train, shape))
-    # Partial sums first: the driver gets the square root of as many weights as there were partitions.
-    sums = trained.repartition(max(1, int(trained.count() ** 0.5))).mapInArrow(add, shape).collect()
+    sums = stored(docs.select(text).mapInArrow(train, shape))
+    left = sums.count()
+    while left > MERGED:  # so that no task and not the driver gets the weights of all partitions
+        left = -(-left // MERGED)
+        sums = stored(sums.repartition(left).mapInArrow(add, shape))
+    sums = sums.collect()
     if not sums:
         return network
     mean = sum(np.frombuffer(r["weights"], np.float64) for r in sums) / sum(r["n"] for r in sums)
@@ -269,6 +275,18 @@ def _averaged(docs: DataFrame, text: str, network: Network, frequent: Frequent)
     return Network(*[w.reshape(s).astype(np.float32) for w, s in zip(np.split(mean, cuts), shapes)])
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The tokens that occur most often, as many as FREQUENT allows; all have higher counts than those left out."""
+    level = F.floor(16 * F.log2("n"))  # under a thousand levels at any corpus size
+    least, total = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > FREQUENT:
+            break
+        least = row["level"]
+    return counts.filter(level >= F.lit(least)) if least is not None else counts.limit(0)
+
+
 def fit_likelihood(docs: DataFrame, text: str = "text") -> LikelihoodModel:
     """Count the tokens of all documents and train the network on them.
 
@@ -282,7 +300,7 @@ def fit_likelihood(docs: DataFrame, text: str = "text") -> LikelihoodModel:
 
     counted = docs.select(text).mapInArrow(count, "code bigint, group bigint, n bigint")
     counts = stored(counted.groupBy("code").agg(F.first("group").alias("group"), F.sum("n").alias("n")))
-    top = counts.orderBy(F.desc("n"), "code").limit(FREQUENT).toPandas()
+    top = _most_frequent(counts).toPandas().sort_values(["n", "code"], ascending=[False, True], ignore_index=True)
     order = np.argsort(top["code"].to_numpy(np.int64))
     frequent = Frequent(top["code"].to_numpy(np.int64)[order], order.astype(np.int32), top["n"].to_numpy(np.int64)[order])
     # Each class's tokens, counted once more than they occur, and one place for all that never did.
