@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.text import words
+from basketry.llm.text import without_clashes, words
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French and Spanish, in lower case.
 STOP_WORDS = (
     "the of and to in is it that for on with as was are be this by an at from "
     "der die das und ist nicht ein eine mit von zu für auf den im sich "
@@ -21,7 +21,8 @@ RULES = (
     ("repeated_words", "100 * n_repeat_words / n_words", None, 50),
     ("mean_word_length", "word_chars / n_words", 2, 20),
     ("symbols_per_word", "n_symbols / n_words", None, 0.5),
-    ("stop_word_share", "n_stop_words / n_words", 0.01, None),
+    # The list has no words of other scripts: texts mostly written in them pass.
+    ("stop_word_share", "if(2 * n_other_letters > word_chars, n_words, n_stop_words) / n_words", 0.01, None),
     ("duplicate_line_share", "n_dup_lines / n_lines", None, 0.5),
 )
 
@@ -59,27 +60,29 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Added: n_words, word_chars (code points in words), n_symbols, n_lines
     (lines with a word), n_dup_lines (those equal to an earlier one),
-    n_repeat_words (words in three-word windows found twice or more) and
-    n_stop_words. Columns of these names are replaced.
+    n_repeat_words (words in three-word windows found twice or more),
+    n_stop_words (in any case) and n_other_letters (not Latin ones). Columns of these names are replaced.
     """
+    docs, text, own_names = without_clashes(docs, text)
     body = F.coalesce(F.col(text), F.lit(""))
     steps = docs.withColumns({
         "_words": words(F.col(text)),
         "_lines": F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+        "n_other_letters": F.length(F.regexp_replace(body, r"[\p{IsLatin}\P{L}]+", "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long"),
     })
     steps = steps.withColumns({
         "_codes": F.transform("_words", lambda word: F.xxhash64(word)),
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_stop_words": F.size(F.filter("_words", lambda word: word.isin(STOP_WORDS))).cast("long"),
+        "n_stop_words": F.size(F.filter("_words", lambda word: F.lower(word).isin(STOP_WORDS))).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
     }).drop("_words", "_lines")
     steps = steps.withColumn("_windows", _windows(F.col("_codes"))).drop("_codes")
     steps = steps.withColumn("_groups", _grouped(F.col("_windows"))).drop("_windows")
     steps = steps.withColumn("_places", _repeated(F.col("_groups"))).drop("_groups")
-    return steps.withColumn("n_repeat_words", _covered(F.col("_places"))).drop("_places")
+    return steps.withColumn("n_repeat_words", _covered(F.col("_places"))).drop("_places").withColumnsRenamed(own_names)
 
 
 def _passes(measure: str, least: float | None, most: float | None) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Code points that separate words: the blank and the controls 9 to 13.
@@ -25,6 +25,16 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = np.cumprod(np.full(1 << 16, _STEP, dtype=np.uint64))
 
 
+def without_clashes(frame: DataFrame, used: str) -> tuple[DataFrame, str, dict[str, str]]:
+    """Rename columns that start with an underscore, as helper columns do.
+
+    Returns the frame, the new name of the column ``used``, and the names that
+    ``withColumnsRenamed`` needs to give all columns their own back.
+    """
+    names = {c: f"column {i}" for i, c in enumerate(frame.columns) if c.startswith("_")}
+    return frame.withColumnsRenamed(names), names.get(used, used), {new: old for old, new in names.items()}
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order; none for null."""
     blanks_alike = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.text import without_clashes
+
 #: Ends the host and the path in a sort key.
 _END = "\x01"
 _LAST = "\U0010ffff"
@@ -80,6 +82,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     malformed ones among them, get a null rule and the ``default`` verdict.
     Rules without host or verdict are ignored. Columns of the added names are replaced.
     """
+    pages, url, own_names = without_clashes(pages, url)
     host, path = host_and_path(F.col(url))
     keyed = pages.withColumns({"host": host, "path": path})
     spread = F.hex(F.xxhash64(*[F.col(f"`{c}`") for c in pages.columns]))  # lets one URL's rows lie in several ranges
@@ -96,6 +99,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     ).distinct()
     known = known.withColumn("_range", F.explode(F.sequence(place("_key"), place(F.concat("_key", F.lit(_LAST))))))
     swept = rows.unionByName(known, allowMissingColumns=True).repartition("_range").sortWithinPartitions("_range", "_key")
-    names = [c for c in rows.columns if c[0] != "_" or c in pages.columns]
+    names = [c for c in rows.columns if c[0] != "_"]
     schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in names)
-    return swept.mapInPandas(_sweep, f"{schema}, rule string, verdict string").fillna({"verdict": default})
+    judged = swept.mapInPandas(_sweep, f"{schema}, rule string, verdict string").fillna({"verdict": default})
+    return judged.withColumnsRenamed(own_names)

@@ -58,3 +58,10 @@ def test_links_of_two_lengths_over_many_cells(spark):
         expected |= {first + i: int(n) - 1 for i, n in enumerate(linked.sum(axis=1))}
     got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cell_rows=8).collect()
     assert {r["vec_id"]: r["n_links"] for r in got} == expected and sum(expected.values()) > 600
+
+
+def test_url_rules_keep_columns_of_any_name(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/x", "k", "old")], "page_id int, _range string, _key string, host string")
+    rules = spark.createDataFrame([("example", "/", "block")], "host string, path string, verdict string")
+    row = filter_urls(pages, rules, url="_range").first()
+    assert (row["_range"], row["_key"], row["host"], row["verdict"]) == ("http://a.example/x", "k", "a.example", "block")
