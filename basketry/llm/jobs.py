@@ -32,6 +32,9 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+#: Characters below which a text is less wanted in a mix.
+SHORT_TEXT = 300
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -57,8 +60,10 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a mix with source weights 5, 2, 1 takes of each document."""
-    mixed = mix_sources(table(spark, root, "documents"))
+    """Words that a mix with source weights 5, 2, 1 takes of each document; very short ones are wanted half as much."""
+    short = F.length(F.coalesce("text", F.lit(""))) < SHORT_TEXT
+    docs = table(spark, root, "documents").select("doc_id", "text", "source", F.when(short, 0.5).otherwise(1.0).alias("wanted"))
+    mixed = mix_sources(docs, prior="wanted")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 

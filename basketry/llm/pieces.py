@@ -8,14 +8,17 @@ Unigram models take the cut with the greatest sum of scores: substring hashes
 probe the sorted keys of all pieces, and Viterbi's algorithm stores a back
 pointer for each position. BPE models mean something else: they join the
 best-scored neighbours first. For them each step joins one pair in every word,
-found by probing the sorted keys of all pairs that form a piece.
+found by probing the sorted keys of all pairs that form a piece; very long words
+have a queue of pairs each.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 from typing import NamedTuple
 
@@ -24,6 +27,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+#: Words of more signs than this are joined one by one.
+LONG_WORD = 400
+
 _SPACE = "▁"
 _BASE = 0x9E3779B97F4A7C15
 
@@ -162,6 +168,36 @@ class Coder:
                 rank[every[ok], beside[ok]] = self._rank(signs[every[ok], beside[ok]], signs[every[ok], beside[ok] + 1])
         return cuts
 
+    @functools.cached_property
+    def _rank_of(self) -> dict[int, int]:
+        """Rank by pair key, for single look-ups."""
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+
+    def _queued_joins(self, word: str) -> bytes:
+        """The same joins for one long word, with a queue of its pairs: time grows with its length, not the square."""
+        signs = self.signs[np.frombuffer(word.encode("utf-32-le"), np.uint32)]
+        n, size, none = len(signs), len(self.vocabulary.texts), len(self.vocabulary.texts)
+        ranks = [*self._rank(signs[:-1], signs[1:]).tolist(), none]
+        signs, after, before = signs.tolist(), list(range(1, n + 1)), list(range(-1, n))
+        queue = [rank * n + at for at, rank in enumerate(ranks) if rank < none]
+        heapify(queue)
+        while queue:
+            rank, at = divmod(heappop(queue), n)
+            if ranks[at] != rank:  # one of the two was joined with another since
+                continue
+            gone = after[at]
+            signs[at], after[at], ranks[gone] = int(self.at_rank[rank]), after[gone], none
+            before[after[at]] = at
+            signs[gone] = None
+            for left in (before[at], at):
+                if left >= 0:
+                    right = after[left]
+                    known = right < n and signs[left] >= 0 and signs[right] >= 0
+                    ranks[left] = self._rank_of.get(signs[left] * size + signs[right], none) if known else none
+                    if ranks[left] < none:
+                        heappush(queue, ranks[left] * n + left)
+        return _packed(chain.from_iterable([i] if i >= 0 else self._unknown(chr(-1 - i)) for i in signs if i is not None))
+
     def _unknown(self, sign: str) -> list[int]:
         ids = self.vocabulary.byte_ids
         return [ids[b] for b in sign.encode()] if ids else [self.vocabulary.unknown]
@@ -176,6 +212,9 @@ class Coder:
             fresh[len(word)].append(word)
         solve = self._best_sums if self.vocabulary.unigram else self._best_joins
         for length, words in fresh.items():
+            if length > LONG_WORD and not self.vocabulary.unigram:
+                known.update((word, self._queued_joins(word)) for word in words)
+                continue
             step = max(1, 200_000 // length)
             for at in range(0, len(words), step):
                 known.update(zip(words[at : at + step], solve(words[at : at + step])))
