@@ -30,6 +30,8 @@ from basketry.llm.text import blocks, mix, utf8, word_codes
 
 #: Registers in a band, and how often a pair at the least similarity may miss each other in all bands.
 ROWS, MISSES = 5, 1e-5
+#: Bytes of text sketched in one step.
+STEP_TEXT = 4 << 20
 #: Base of the exponential scale and rate of the hashes.
 BASE, RATE = 1.001, 20.0
 
@@ -83,12 +85,19 @@ def likely_similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, ot
     return tried[np.arange(len(u)), likelihood.argmax(axis=1)]
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most STEP_TEXT bytes of text, or one text."""
+    for batch in batches:
+        for at, to in blocks(utf8(batch.column(1))[1], STEP_TEXT):
+            yield batch.slice(at, to - at)
+
+
 def _sketch_batches(width: int, percent: int):
     hashes = factors(percent)
     salts = np.arange(len(hashes) // ROWS, dtype=np.uint64) * _PLACES[ROWS]
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             at = 0
             for codes, starts in shingle_sets(batch.column(1), width):
                 sizes = np.diff(starts)
@@ -112,7 +121,7 @@ def _sketch_batches(width: int, percent: int):
 
 def _set_batches(width: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             at = 0
             for codes, starts in shingle_sets(batch.column(1), width):
                 lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(codes.view(np.int64)))
