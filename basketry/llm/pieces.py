@@ -60,9 +60,9 @@ def _packed(ids: Iterable[int]) -> bytes:
 
 
 class Coder:
-    """Encodes and decodes with one vocabulary; keeps the ids of up to ``memory`` words."""
+    """Encodes and decodes with one vocabulary; keeps the ids of about ``memory`` words."""
 
-    def __init__(self, vocabulary: Vocabulary, memory: int = 600_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, memory: int = 250_000) -> None:
         self.vocabulary, self.memory = vocabulary, memory
         self.known: dict[str, bytes] = {}  # the ids as 32-bit numbers
         self.ids = {t: i for i, (t, plain) in enumerate(zip(vocabulary.texts, vocabulary.plain)) if plain}
