@@ -29,7 +29,7 @@ from basketry.llm.storage import stored
 from basketry.llm.text import blocks, mix, utf8, word_codes
 
 #: Registers in a band, and how often a pair at the least similarity may miss each other in all bands.
-ROWS, MISSES = 5, 1e-5
+ROWS, MISSES = 4, 1e-5
 #: Bytes of text sketched in one step.
 STEP_TEXT = 4 << 20
 #: Base of the exponential scale and rate of the hashes.
