@@ -37,11 +37,6 @@ def money_sum(col, scale: int = 2) -> Column:
     return money(exact_sum(col), scale)
 
 
-def money_sum_or_zero(col, scale: int = 2) -> Column:
-    """As :func:`money_sum`, but 0 when there is nothing to add."""
-    return money(F.coalesce(exact_sum(col), F.lit(0).cast(EXACT_TYPE)), scale)
-
-
 def money_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """Exact quotient rounded half up; null when the denominator is 0 or null."""
     return money(F.try_divide(numerator, denominator.cast("decimal(20,0)")), scale)

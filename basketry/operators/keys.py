@@ -38,8 +38,3 @@ def greatest_per_key(df: DataFrame, key: str, attributes: Sequence[str]) -> Data
     row per task.
     """
     return df.groupBy(key).agg(*[F.max(a).alias(a) for a in attributes])
-
-
-def distinct_keys(df: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null values of a key column."""
-    return df.select(key).where(F.col(key).isNotNull()).distinct()

@@ -15,16 +15,3 @@ def table_path(root: str, name: str) -> str:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw shop table with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
-
-
-class ShopSources:
-    """Lazy handles on every raw table of one data folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
-            return read_raw(self.spark, self.root, name)
-        raise AttributeError(name)
