@@ -6,13 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def try_iso_utc(col) -> Column:
+    """ISO-8601 text with a zone as a UTC timestamp; null where it does not parse."""
+    return F.try_to_timestamp(F.col(col) if isinstance(col, str) else col, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+
+
 def parse_iso_utc(col) -> Column:
     """Parse ISO-8601 text ending in ``Z`` or ``+00:00`` as a UTC timestamp.
 
     Null stays null; text that does not parse fails the job, so no event goes missing unseen.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    parsed = try_iso_utc(c)
     failure = F.raise_error(F.concat(F.lit("not an ISO-8601 time: "), c)).cast("timestamp")
     return F.when(parsed.isNull() & c.isNotNull(), failure).otherwise(parsed)
 
