@@ -15,7 +15,7 @@ from basketry.llm.langid import fit_languages, identify_language
 from basketry.llm.likelihood import fit_likelihood, score_likelihood
 from basketry.llm.mixing import mix_sources
 from basketry.llm.neartext import near_duplicate_texts
-from basketry.llm.pieces import decode_pieces, encode_pieces, read_vocabulary
+from basketry.llm.pieces import encode_pieces, read_vocabulary
 from basketry.llm.quality import quality_rules
 from basketry.llm.secrets import find_secrets
 from basketry.llm.toxicity import fit_toxicity, score_toxicity
@@ -109,7 +109,7 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def with_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Add piece_ids, n_pieces and whether they decode to the same text; ``model`` defaults to a file in TOKENIZER_DIR."""
     vocabulary = read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
+    decoded = encode_pieces(docs, vocabulary, back="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.withColumns({"n_pieces": F.size("piece_ids"), "same_text": same}).drop("decoded")
 

@@ -230,19 +230,27 @@ def _batches(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]
     return (batch.slice(at, rows) for at in range(0, len(batch), rows))
 
 
-def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str = "piece_ids") -> DataFrame:
-    """Add the ids of every whole text; an empty list for null and empty texts. Replaces a column named like it."""
+def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str = "piece_ids", back: str | None = None) -> DataFrame:
+    """Add the ids of every whole text; an empty list for null and empty texts. Replaces a column named like it.
+
+    ``back`` names a column for the text that the ids decode to, worked out in
+    the same Python worker.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    added = [to, back] if back else [to]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(shared.value)
         for batch in chain.from_iterable(map(_batches, batches)):
             ids, starts = coder.encode(batch.column(batch.schema.names.index(text)).fill_null("").to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))], [*batch.schema.names, to])
+            columns = [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))]
+            if back:
+                columns.append(pa.array([coder.decode(ids[a:b].tolist()) for a, b in zip(starts[:-1], starts[1:])], pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 
-    kept = docs.drop(to)
+    kept = docs.drop(*added)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(encode, f"{schema}, `{to}` array<int>")
+    return kept.mapInArrow(encode, f"{schema}, `{to}` array<int>" + (f", `{back}` string" if back else ""))
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", to: str = "decoded") -> DataFrame:
