@@ -1,0 +1,97 @@
+"""Erasing everything stored about given users from all shop tables.
+
+The tables are stored in hash buckets. Only buckets that hold rows of the users
+are rewritten, and their old files are dropped with the versions that listed them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from basketry.plans.layers import ShopLayers
+from basketry.session import run_dir
+from basketry.sources import catalog
+from basketry.sources.versions import VersionedTable
+
+#: Tables whose rows belong to the user they name, and those whose rows belong to an order, with its column.
+USER_TABLES = ("shoppers", "daily_transactions", "reviews")
+ORDER_TABLES = {"shop_orders": "order_id", "order_lines": "order_id", "order_changes": "order_id", "order_envelopes": "entity_id"}
+ERASED_USERS = (7, 12)
+
+
+def owner_key(name: str) -> Column:
+    """What a row of a table belongs to, as text: ``user <id>`` or ``order <id>``; null if it names neither."""
+    kind, column = ("user", "user_id") if name in USER_TABLES else ("order", ORDER_TABLES[name])
+    return F.concat(F.lit(f"{kind} "), F.col(column).cast("string"))
+
+
+def store_tables(spark: SparkSession, root: str, buckets: int = 16) -> dict[str, VersionedTable]:
+    """Copies of the shop tables of ``root``, stored in hash buckets of what their rows belong to."""
+    catalog.ensure_namespace(spark, "shop_state")
+    stored = {}
+    for name in (*USER_TABLES, *ORDER_TABLES):
+        rows = ShopLayers(spark, root).raw(name)
+        stored[name] = VersionedTable.create(spark, f"shop_state.{name}_{uuid.uuid4().hex[:12]}", rows.schema)
+        bucket = F.pmod(F.hash(owner_key(name)), F.lit(buckets))
+        stored[name].commit(rows.withColumn("part", F.concat_ws("-", bucket, F.lit(0))).hint("rebalance", "part"), "LOAD")
+    return stored
+
+
+def keys_of_users(tables: Mapping[str, VersionedTable], users: DataFrame) -> DataFrame:
+    """The keys of ``users`` (column ``user_id``) and of every order that any row gives to one of them."""
+    images = F.explode(F.array("before.user_id", "after.user_id")).alias("user_id")
+    named = [tables[name].read().select("user_id", owner_key(name).alias("key")) for name in ("shop_orders", "order_changes")]
+    named.append(tables["order_envelopes"].read().select(images, owner_key("order_envelopes").alias("key")))
+    keys = users.select(owner_key("shoppers").alias("key"))
+    for rows in named:
+        keys = keys.unionByName(rows.join(users, "user_id", "left_semi").select("key"))
+    return keys.where("key is not null").distinct()
+
+
+def erase(tables: Mapping[str, VersionedTable], keys: DataFrame) -> DataFrame:
+    """Erase all rows that belong to ``keys``; returns the rows before, erased and after per table.
+
+    All other rows stay as they are, repeats included, and buckets without
+    erased rows keep their files. ``keys`` must be stored outside the tables:
+    after a failure, the same keys finish the job, though some tables have
+    already lost the rows that lead from a user to the orders.
+    """
+    report = []
+    for name, table in tables.items():
+        version, parts = table.newest(), table.parts()
+        rows = table.spark.table(table.name).where(F.col("part").isin(parts)).withColumn("key", owner_key(name))
+        marked = rows.select("part", "key").join(keys.withColumn("_erased", F.lit(True)), "key", "left")
+        counts = marked.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.count("_erased").alias("erased")).collect()
+        touched = [r["part"] for r in counts if r["erased"]]
+        if touched:
+            kept = rows.where(F.col("part").isin(touched)).join(keys, "key", "left_anti")
+            renamed = F.concat_ws("-", F.substring_index("part", "-", 1), F.lit(version + 1))
+            table.commit(kept.withColumn("part", renamed).hint("rebalance", "part"), "ERASE", keep=[p for p in parts if p not in touched])
+        # Also without new rows to erase: a failed run may have left old copies behind.
+        table.remove_before(table.newest())
+        report.append((name, sum(r["n"] for r in counts), sum(r["erased"] for r in counts), table.read().count()))
+    return keys.sparkSession.createDataFrame(report, "table_name string, rows_before long, rows_erased long, rows_after long")
+
+
+def user_data_erasure(spark: SparkSession, root: str, users: Sequence[int] = ERASED_USERS) -> DataFrame:
+    """Rows per shop table before, erased and after everything about ``users`` is erased from stored copies."""
+    tables, path = store_tables(spark, root), f"{run_dir(spark, 'erasure')}/keys"
+    keys_of_users(tables, spark.createDataFrame([(u,) for u in users], "user_id long")).write.parquet(path)
+    return erase(tables, spark.read.parquet(path))
+
+
+_USERS = f"({', '.join(map(str, ERASED_USERS))})"
+USER_DATA_ERASURE_SQL = f"""
+WITH theirs AS (
+  SELECT CAST(order_id AS VARCHAR) AS id FROM shop_orders WHERE user_id IN {_USERS}
+  UNION SELECT CAST(order_id AS VARCHAR) FROM order_changes WHERE user_id IN {_USERS}
+  UNION SELECT entity_id FROM order_envelopes WHERE before.user_id IN {_USERS} OR after.user_id IN {_USERS}
+), marked AS (""" + " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, coalesce(user_id IN {_USERS}, false) AS gone FROM {t}" for t in USER_TABLES]
+    + [f"SELECT '{t}', CAST({c} AS VARCHAR) IN (SELECT id FROM theirs WHERE id IS NOT NULL) FROM {t}" for t, c in ORDER_TABLES.items()]) + """)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (gone) AS rows_erased, count(*) FILTER (gone IS NOT TRUE) AS rows_after
+FROM marked GROUP BY table_name"""

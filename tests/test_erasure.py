@@ -1,0 +1,33 @@
+"""Erasing users: all their rows go, everything else stays, also the files without such rows."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from basketry.plans import erasure
+from basketry.plans.layers import ShopLayers
+from conftest import assert_same, duck
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_report_equals_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same(erasure.user_data_erasure(spark, root), duck(root, erasure.USER_DATA_ERASURE_SQL))
+
+
+def test_only_the_users_rows_and_files_go(spark, small):
+    tables = erasure.store_tables(spark, small)
+    files = lambda name: {r[0] for r in spark.table(tables[name].name).select(F.col("_metadata.file_path")).distinct().collect()}
+    before = {name: files(name) for name in ("shoppers", "reviews")}
+    user = spark.createDataFrame([(12,)], "user_id long")
+    keys = erasure.keys_of_users(tables, user).checkpoint()
+    first = {r["table_name"]: r for r in erasure.erase(tables, keys).collect()}
+    assert first["shoppers"]["rows_erased"] > 0 and first["shop_orders"]["rows_erased"] > 0
+    assert len(before["shoppers"] - files("shoppers")) == 1 and before["shoppers"] & files("shoppers")
+    for name in ("shoppers", "order_lines"):
+        raw, left = ShopLayers(spark, small).raw(name), spark.table(tables[name].name).drop("part")
+        want = raw.withColumn("key", erasure.owner_key(name)).join(keys, "key", "left_anti").drop("key")
+        assert left.exceptAll(want).isEmpty() and want.exceptAll(left).isEmpty()
+    assert erasure.keys_of_users(tables, user).count() == 1  # the user's own key; no order leads to them any more
+    assert {r["rows_erased"] for r in erasure.erase(tables, keys).collect()} == {0}
