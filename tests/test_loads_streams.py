@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import functions as F
 
-from basketry.operators import cdc
+from basketry.operators import cdc, quality
 from basketry.plans import jobs, loads, streams
 from basketry.plans.layers import ShopLayers
 from basketry.session import run_dir
@@ -119,3 +120,17 @@ def test_csv_gives_every_value_back(spark):
     files.write_csv(df, path)
     back = files.read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_days_are_loaded_side_by_side(spark, monkeypatch):
+    day, both = dt.date(2026, 3, 1), threading.Barrier(2, timeout=20)
+    monkeypatch.setattr(loads.catalog, "partition_dates", lambda spark, name: [day])
+    monkeypatch.setattr(loads, "load_day", lambda *args: both.wait())
+    loads.run_daily_loads(spark, "raw", "processed", day, day + dt.timedelta(days=1), at_once=2)
+    assert not both.broken
+
+
+def test_bag_difference_counts_repeats_and_nulls(spark):
+    rows = lambda *values: spark.createDataFrame([(v, "x") for v in values], "a double, `b.c` string")
+    assert quality.bag_difference(rows(1.0, 1.0, None, None, 2.0), rows(1.0, None, None, None, 3.0, 3.0)) == (2, 3)
+    assert quality.bag_difference(rows(), rows()) == (0, 0)
