@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.keys import latest_per_key
+from basketry.operators.keys import spread
 from basketry.plans.layers import ShopLayers, with_layers
 
 
@@ -209,8 +209,8 @@ def mart_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     o = orders.agg(F.count(F.lit(1)).alias("raw_orders"), F.count_if(with_user).alias("o1"),
                    F.countDistinct(F.when(with_user, F.col("order_id"))).alias("o2"))
     o3 = layers.silver_orders.agg(F.count(F.lit(1)).alias("o3"))
-    lines = _flag_known(_flag_known(layers.raw("order_lines"), layers.raw("products"), "product_id", "_pk"),
-                        layers.silver_orders, "order_id", "_ok")
+    lines = _flag_known(layers.raw("order_lines"), layers.raw("products"), "product_id", "_pk")
+    lines = _flag_known(spread(lines, "order_id"), layers.silver_orders, "order_id", "_ok")
     c4 = F.col("product_id").isNotNull()
     c5 = c4 & (F.col("quantity") > 0)
     c6 = c5 & F.col("_pk")

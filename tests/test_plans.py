@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from basketry.operators import orders
-from basketry.plans import loads, tables
+from basketry.plans import defects, loads, marts, tables
 from basketry.plans.layers import ShopLayers
 
 
@@ -35,3 +37,11 @@ def test_raw_scan_filters_are_pushed(spark, small):
     df = ShopLayers(spark, small).raw("shop_orders").where("user_id IS NOT NULL").select("order_id")
     text = plan(df)
     assert "PushedFilters: [IsNotNull(user_id)]" in text
+
+
+# Adaptive execution may not merge partitions with a given count, so a task sorts few lines.
+@pytest.mark.parametrize("query", [
+    defects.mart_stage_counts,
+], ids=lambda q: q.__name__)
+def test_lines_are_spread_before_they_are_sorted(spark, small, query):
+    assert "REPARTITION_BY_NUM" in plan(query(spark, small))
