@@ -40,7 +40,7 @@ def raw_defect_profile(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), _surplus("order_id").alias("repeated_keys"),
         F.count_if(F.col("user_id").isNull()).alias("null_user_id"),
         F.count_if(F.col("user_id").isNotNull() & ~F.col("_known")).alias("unknown_user_id"))
-    lk = _flag_known(_flag_known(lines, products, "product_id", "_pk"), orders, "order_id", "_ok")
+    lk = _flag_known(spread(_flag_known(lines, products, "product_id", "_pk"), "order_id"), orders, "order_id", "_ok")
     li = lk.agg(
         F.count(F.lit(1)).alias("rows"), _surplus("line_id").alias("repeated_keys"),
         F.count_if(F.col("product_id").isNull()).alias("null_product_id"),
@@ -132,7 +132,7 @@ def mart_quality_errors(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(~with_user).alias("null_user_id"),
         F.count_if(with_user & ~F.col("_known")).alias("unknown_user"),
         (F.count_if(with_user) - F.countDistinct(F.when(with_user, F.col("order_id")))).alias("superseded_row"))
-    lk = _flag_known(_flag_known(lines, products, "product_id", "_pk"), orders, "order_id", "_ok")
+    lk = _flag_known(spread(_flag_known(lines, products, "product_id", "_pk"), "order_id"), orders, "order_id", "_ok")
     li = lk.agg(F.count_if(F.col("product_id").isNull()).alias("null_product_id"),
                 F.count_if(F.col("product_id").isNotNull() & ~F.col("_pk")).alias("unknown_product"),
                 F.count_if(F.col("quantity") <= 0).alias("non_positive_quantity"),

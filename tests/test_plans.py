@@ -42,6 +42,7 @@ def test_raw_scan_filters_are_pushed(spark, small):
 # Adaptive execution may not merge partitions with a given count, so a task sorts few lines.
 @pytest.mark.parametrize("query", [
     defects.mart_stage_counts,
+    defects.raw_defect_profile,
 ], ids=lambda q: q.__name__)
 def test_lines_are_spread_before_they_are_sorted(spark, small, query):
     assert "REPARTITION_BY_NUM" in plan(query(spark, small))
