@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from basketry.operators import orders
-from basketry.plans import defects, loads, marts, tables
+from basketry.plans import buyers, cdc, defects, loads, marts, tables
 from basketry.plans.layers import ShopLayers
 
 
@@ -43,6 +43,7 @@ def test_raw_scan_filters_are_pushed(spark, small):
 @pytest.mark.parametrize("query", [
     defects.mart_stage_counts,
     defects.raw_defect_profile,
+    marts.mart_category_cancellations,
 ], ids=lambda q: q.__name__)
 def test_lines_are_spread_before_they_are_sorted(spark, small, query):
     assert "REPARTITION_BY_NUM" in plan(query(spark, small))
