@@ -46,6 +46,7 @@ def test_raw_scan_filters_are_pushed(spark, small):
     marts.mart_category_cancellations,
     marts.mart_brand_category,
     marts.mart_brand_sales,
+    marts.mart_category_returns,
 ], ids=lambda q: q.__name__)
 def test_lines_are_spread_before_they_are_sorted(spark, small, query):
     assert "REPARTITION_BY_NUM" in plan(query(spark, small))
