@@ -51,6 +51,7 @@ def test_raw_scan_filters_are_pushed(spark, small):
     marts.mart_country_sales,
     marts.mart_dimension_lookup,
     marts.mart_repeat_purchases,
+    cdc.mart_top_categories,
 ], ids=lambda q: q.__name__)
 def test_lines_are_spread_before_they_are_sorted(spark, small, query):
     assert "REPARTITION_BY_NUM" in plan(query(spark, small))
