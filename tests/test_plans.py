@@ -53,6 +53,7 @@ def test_raw_scan_filters_are_pushed(spark, small):
     marts.mart_repeat_purchases,
     cdc.mart_top_categories,
     marts.mart_top_users,
+    marts.mart_unsold_products,
 ], ids=lambda q: q.__name__)
 def test_lines_are_spread_before_they_are_sorted(spark, small, query):
     assert "REPARTITION_BY_NUM" in plan(query(spark, small))
