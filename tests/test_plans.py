@@ -54,6 +54,7 @@ def test_raw_scan_filters_are_pushed(spark, small):
     cdc.mart_top_categories,
     marts.mart_top_users,
     marts.mart_unsold_products,
+    buyers.products_bought_together,
 ], ids=lambda q: q.__name__)
 def test_lines_are_spread_before_they_are_sorted(spark, small, query):
     assert "REPARTITION_BY_NUM" in plan(query(spark, small))
