@@ -74,10 +74,14 @@ def rows_below(df: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def buyer_scores(sales: DataFrame, scores: int = 5) -> DataFrame:
-    """Every buyer's last order, orders and revenue, each scored from 1 to ``scores`` by the share of buyers below."""
+    """Every buyer's last order, orders and revenue, each scored from 1 to ``scores`` by the share of buyers below.
+
+    The buyers are stored once: every score reads them again, and must not build the sales again.
+    """
+    work_root(sales.sparkSession)
     buyers = sales.groupBy("user_id").agg(
         F.max("order_date").alias("last_order_date"), F.countDistinct("order_id").alias("orders_cnt"),
-        money_sum("gross_revenue").alias("revenue"))
+        money_sum("gross_revenue").alias("revenue")).checkpoint()
     buyers = with_single_row(buyers, buyers.agg(F.count(F.lit(1)).alias("_buyers")))
     scored: dict[str, Column] = {}
     for column, score in (("last_order_date", "recency"), ("orders_cnt", "frequency"), ("revenue", "monetary")):

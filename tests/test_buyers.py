@@ -95,3 +95,11 @@ def test_streamed_events_hold_each_id_once(spark, small):
     got = streams.change_stream_dedup(spark, small)
     want = duck(small, "SELECT count(DISTINCT event_id) FROM order_changes").iloc[0, 0]
     assert got.select("event_id").distinct().count() == want
+
+
+def test_scores_do_not_build_the_sales_again(spark):
+    sales = spark.createDataFrame([(1, 1, dt.date(2026, 1, 1), 5.0), (2, 2, dt.date(2026, 1, 2), 7.0)],
+                                  "order_id bigint, user_id bigint, order_date date, gross_revenue double")
+    scored = buyers.buyer_scores(sales)
+    assert "order_id" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[4:] for r in scored.orderBy("user_id").collect()] == [(1, 1, 1), (3, 1, 3)]
