@@ -167,6 +167,36 @@ def _with_partners(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(fits.drop("least"))
 
 
+def _linked_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of texts which share buckets.
+
+    ``members`` has the texts (rep, n, component) around each main component. A
+    text's edits are the shingles in which it differs from the typical ones, those
+    that most texts around the same component have. Two texts have in common what
+    both kept of the typical shingles, and their common edits. Pairs similar without common
+    edits are also similar to the text with the least edits, so one link each
+    will do; all others meet through an edit, which few texts share.
+    """
+    members = stored(members.join(sets, "rep"))
+    counts = members.select("main", F.explode("shingles").alias("shingle")).groupBy("main", "shingle").agg(F.count("*").alias("_having"))
+    most = counts.join(members.groupBy("main").agg(F.count("*").alias("_texts")), "main").filter("2 * _having > _texts")
+    typical = most.groupBy("main").agg(F.collect_list("shingle").alias("typical"))  # at most twice as many as a text has on average
+    members = members.join(typical, "main", "left").withColumn("typical", F.coalesce("typical", F.array().cast("array<bigint>")))
+    lost = F.array_except("typical", "shingles")
+    members = stored(members.select("main", "rep", "component", F.size("typical").alias("typical"), F.concat(lost, F.array_except("shingles", "typical")).alias("edits"),
+                                    ((100 + percent) * F.size(lost) + percent * F.col("n")).alias("cost")))  # similar: costs <= (100 + percent) * (typical + common edits)
+    least = members.groupBy("main").agg(F.min(F.struct("cost", "rep", "component")).alias("least"))
+    plain = members.join(least, "main").filter(f"component != least.component and cost + least.cost <= {100 + percent} * typical")
+
+    edits = members.select("main", "rep", "component", "typical", "cost", F.explode("edits").alias("edit"))
+    x, y = edits.filter("component != main").alias("x"), edits.alias("y")
+    meet = F.expr("x.main = y.main and x.edit = y.edit and x.component != y.component and (y.component = y.main or x.rep < y.rep)")
+    common = x.join(y, meet).groupBy("x.main", F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).agg(
+        F.count("*").alias("common"), F.first("x.typical").alias("typical"), F.first(F.col("x.cost") + F.col("y.cost")).alias("cost"))
+    edited = common.filter(f"cost <= {100 + percent} * (typical + common)")
+    return plain.select(F.col("least.rep").alias("a"), F.col("rep").alias("b")).union(edited.select("a", "b"))
+
+
 def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -195,15 +225,10 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     rows = stored(rows.join(groups, "rep", "left").select("band", "rep", "n", "shared", "leader", F.coalesce("component", "rep").alias("component")))
     first = F.min(F.struct((F.col("rep") != F.col("leader")).alias("order"), "component"))["component"]
     split = rows.groupBy("band").agg(first.alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    split = rows.join(split.select("band", "main"), "band").select("band", "rep", "n", "shared", "component", (F.col("component") == F.col("main")).alias("is_main"))
-    split = stored(split.join(split.groupBy("rep").agg(F.collect_set("band").alias("buckets")), "rep"))
-    left, right = split.filter("not is_main").alias("x"), split.alias("y")
-    possible = F.expr(f"""x.component != y.component and (y.is_main or x.rep < y.rep)
-        and {100 + percent} * least(x.shared, y.shared) >= {percent} * (x.n + y.n)
-        and x.band = array_min(array_intersect(x.buckets, y.buckets))""")  # texts that share several buckets meet in one
-    across = stored(left.join(right, (F.col("x.band") == F.col("y.band")) & possible).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct())
+    members = rows.join(split.select("band", "main"), "band").select("main", "rep", "n", "component").distinct()
+    across = stored(_linked_across(members, sets, percent))
     if not across.isEmpty():
-        groups = components(links.union(_confirmed(across, reps, sets, percent))).withColumnRenamed("node", "rep")
+        groups = components(links.union(across)).withColumnRenamed("node", "rep")
     known = reps.select("code", "more", "rep").join(groups, "rep", "left").select("code", "more", F.coalesce("component", "rep").alias("component_id"))
     return sketched.select("id", "n", "code", "more").join(known, ["code", "more"], "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
