@@ -348,8 +348,9 @@ def score_likelihood(docs: DataFrame, model: LikelihoodModel, text: str = "text"
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{k} {v}" for k, v in added.items()])
     scored = stored(docs.select(*columns, text).mapInArrow(score, schema).withColumn("_row", F.monotonically_increasing_id()))
-    rare = scored.select("_row", F.inline("_rare")).join(model.counts, "code", "left")
-    others = F.coalesce("n", F.lit(0)) - (F.col("times") if own else F.lit(0))
+    others = F.col("n") - (F.col("times") if own else F.lit(0))
+    shared = model.counts.filter(F.col("n") > int(own))  # a token that no other text holds adds log(1), so it goes no further
+    rare = scored.select("_row", F.inline("_rare")).join(shared, "code").filter(others > 0)
     rare = rare.groupBy("_row").agg(F.sum(F.log1p(others)).alias("_logs"))
     whole = scored.join(rare, "_row", "left").withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce("_logs", F.lit(0.0)))
     return whole.drop("_row", "_rare", "_logs").withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
