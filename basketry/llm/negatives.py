@@ -114,7 +114,8 @@ def _met(anchors: DataFrame, rows: DataFrame, sizes: tuple[int, int], scale: flo
     place = lambda n, seed: F.floor(hash_share("id", seed) * n).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = anchors.withColumns({"i": place(sizes[0], "anchors"), "j": every(sizes[1])})
-    right = rows.withColumns({"j": place(sizes[1], "rows"), "i": every(sizes[0])})
+    # Aliased, as Spark may drop columns of a side whose columns both sides have from one source.
+    right = rows.select(*[F.col(c).alias(c) for c in rows.columns]).withColumns({"j": place(sizes[1], "rows"), "i": every(sizes[0])})
 
     def meet(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         found = []

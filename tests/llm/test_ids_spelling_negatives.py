@@ -127,6 +127,8 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch):
         for p in [i for i in order if labels[i] == labels[a] and i != a][:5]:
             fitting = [i for i in order if labels[i] != labels[a] and 30 * scores[p] <= 100 * scores[i] <= 90 * scores[p]]
             expected |= {(a, p, rank, i, scores[p], scores[i]) for rank, i in enumerate(fitting[:10], 1)}
-    got = mine_hard_negatives(frame, F.col("vec_id") % 10 == 0).collect()
+    mined = mine_hard_negatives(frame, F.col("vec_id") % 10 == 0)
+    got = mined.collect()
+    assert mined.count() == len(got)  # counting reads no column
     assert len(got) == len(expected) > 100 and set(map(tuple, got)) == expected
     assert mine_hard_negatives(frame.limit(0), F.col("vec_id") % 10 == 0).isEmpty()
