@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from basketry.operators import orders
+from basketry.operators import cleaning, orders
 from basketry.plans import buyers, cdc, defects, loads, marts, tables
 from basketry.plans.layers import ShopLayers
 
@@ -58,3 +58,17 @@ def test_raw_scan_filters_are_pushed(spark, small):
 ], ids=lambda q: q.__name__)
 def test_lines_are_spread_before_they_are_sorted(spark, small, query):
     assert "REPARTITION_BY_NUM" in plan(query(spark, small))
+
+
+def test_clean_lines_move_twice_for_the_fact(spark, small):
+    """By product and by order; users are joined to the orders."""
+    raw = ShopLayers(spark, small).raw
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        text = plan(cleaning.fact_lines(raw("order_lines"), tables.silver_shop_orders(spark, small), raw("products"), raw("shoppers")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lines = [row for row in text.splitlines() if "Exchange" in row or "line_id" in row]
+    moves = [a for a, b in zip(lines, lines[1:]) if "Exchange" in a and "line_id" in b]
+    assert len(moves) == 2
