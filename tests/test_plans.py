@@ -9,6 +9,9 @@ import pytest
 from basketry.operators import cleaning, orders
 from basketry.plans import buyers, cdc, defects, loads, marts, tables
 from basketry.plans.layers import ShopLayers
+from basketry.session import run_dir
+from basketry.sources import files
+from basketry.sources.profiles import profile_csv
 
 
 def plan(df) -> str:
@@ -72,3 +75,9 @@ def test_clean_lines_move_twice_for_the_fact(spark, small):
     lines = [row for row in text.splitlines() if "Exchange" in row or "line_id" in row]
     moves = [a for a, b in zip(lines, lines[1:]) if "Exchange" in a and "line_id" in b]
     assert len(moves) == 2
+
+
+def test_csv_values_are_spread_before_they_are_counted(spark):
+    path = f"{run_dir(spark, 'profile')}/t"
+    files.write_csv(spark.range(3), path)
+    assert "REPARTITION_BY_NUM" in plan(profile_csv(spark, path, "t"))
