@@ -68,7 +68,8 @@ class VersionedTable:
         """Write ``rows``, which name their ``part``, and record them with the parts kept as one version.
 
         Committing the same version again replaces what the first attempt wrote.
-        Part names must be new to the table otherwise.
+        Part names must be new to the table otherwise. ``rows`` is read twice, so it
+        should be kept or cheap.
         """
         if version is None:
             newest = self.newest()
@@ -76,8 +77,8 @@ class VersionedTable:
         parts = list(keep)
         if rows is not None:
             rows = rows.select(*self.spark.table(self.name).columns)
-            rows.write.mode("overwrite").insertInto(self.name)
             parts += [r["part"] for r in rows.select("part").distinct().collect()]
+            rows.write.mode("overwrite").insertInto(self.name)
         self._record(version, operation, parts)
         return version
 

@@ -49,16 +49,19 @@ def refresh_daily_sales(spark: SparkSession, orders: str, mart: str) -> Publish:
         sale = (F.col("op") != "delete") & counts_as_sale(F.col("status"))
         now = newest.select(F.col("entity_id").try_cast("bigint").alias("order_id"), sale.alias("_now"))
         stored = spark.table(orders)
-        changed = stored.join(now, "order_id").where("is_sale != _now")
-        dates = [r[0] for r in changed.select("order_date").distinct().collect()]
-        if not dates:
-            return
-        rows = stored.where(F.col("order_date").isin(dates)).join(now, "order_id", "left")
-        rows = rows.withColumn("is_sale", F.coalesce("_now", "is_sale")).drop("_now").persist()
+        changed = stored.join(now, "order_id").where("is_sale != _now").select("order_id", "order_date", "_now").persist()
         try:
-            catalog.replace_dates(daily_sales(rows), mart, "order_date", dates)
-            catalog.replace_dates(rows, orders, "order_date", dates)
+            dates = [r[0] for r in changed.select("order_date").distinct().collect()]
+            if not dates:
+                return
+            rows = stored.where(F.col("order_date").isin(dates)).join(changed.drop("order_date"), "order_id", "left")
+            rows = rows.withColumn("is_sale", F.coalesce("_now", "is_sale")).drop("_now").persist()
+            try:
+                catalog.replace_dates(daily_sales(rows), mart, "order_date", dates)
+                catalog.replace_dates(rows, orders, "order_date", dates)
+            finally:
+                rows.unpersist()
         finally:
-            rows.unpersist()
+            changed.unpersist()
 
     return publish

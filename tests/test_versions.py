@@ -8,8 +8,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import cleaning
 from basketry.operators.tables import VersionError
-from basketry.plans import streams, tables
+from basketry.plans import marts, streams, tables
 from basketry.session import run_dir
 from basketry.sources import catalog
 from basketry.sources.versions import VersionedTable
@@ -50,6 +51,15 @@ def test_sales_mart_from_stream_equals_sql(spark, small):
     assert_same(streams.stream_sales_mart_refresh(spark, small), duck(small, streams.STREAM_SALES_MART_SQL))
 
 
+def test_sales_mart_stream_starts_from_one_fact(spark, small, monkeypatch):
+    built, fact_lines = [], cleaning.fact_lines
+    monkeypatch.setattr(cleaning, "fact_lines", lambda *layers: built.append(fact_lines(*layers)) or built[-1])
+    monkeypatch.setattr(streams, "_stream_envelopes", lambda *_: None)  # only the start is looked at
+    start = streams.stream_sales_mart_refresh(spark, small)
+    assert len(built) == 1
+    assert_same(start, duck(small, marts.DAILY_SALES_SQL))
+
+
 def envelope(event: str, order: int, op: str, at: int, status: str | None) -> str:
     """One change event as a line of JSON, made up for the test."""
     image = {"order_id": order, "user_id": 1, "status": status, "payment_method": "card"}
